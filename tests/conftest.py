@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import datetime
+import decimal
 import math
 import os
 import tempfile
 
 import duckdb
+import numpy as np
 import pandas as pd
 import pytest
 
@@ -67,51 +70,51 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm_value(v):
-    if v is None:
+    if v is None or v is pd.NA or v is pd.NaT:
         return None
+    if isinstance(v, np.generic):
+        return _norm_value(v.item())
+    if isinstance(v, bool):
+        return v
+    if isinstance(v, decimal.Decimal):
+        v = float(v)
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return round(v, 9)
-    if isinstance(v, pd.Timestamp):
-        if v.tzinfo is not None:
-            v = v.tz_convert("UTC").tz_localize(None)
+        return round(v, 9) + 0.0
+    if isinstance(v, (datetime.datetime, pd.Timestamp)):
+        ts = pd.Timestamp(v)
+        if ts.tzinfo is not None:
+            ts = ts.tz_convert("UTC").tz_localize(None)
+        return ts.isoformat()
+    if isinstance(v, datetime.date):
         return v.isoformat()
-    if hasattr(v, "isoformat"):
-        try:
-            ts = pd.Timestamp(v)
-            if ts.tzinfo is not None:
-                ts = ts.tz_convert("UTC").tz_localize(None)
-            return ts.isoformat()
-        except Exception:
-            return v.isoformat()
-    if isinstance(v, (list, tuple)) or (hasattr(v, "tolist") and not isinstance(v, str)):
+    if isinstance(v, dict):
+        return tuple(sorted((k, _norm_value(x)) for k, x in v.items()))
+    if isinstance(v, (list, tuple, np.ndarray)):
         return tuple(_norm_value(x) for x in list(v))
-    if hasattr(v, "item"):
-        return _norm_value(v.item())
     return v
 
 
-def rows_of(pdf: pd.DataFrame, columns: list[str]) -> list[tuple]:
-    out = []
-    for rec in pdf[columns].itertuples(index=False, name=None):
-        out.append(tuple(_norm_value(v) for v in rec))
+def normalized(rows) -> list[tuple]:
+    out = [tuple(_norm_value(v) for v in r) for r in rows]
     return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
 
 
 def spark_rows(df) -> tuple[list[str], list[tuple]]:
-    rows = df.collect()
-    cols = df.columns
-    pdf = pd.DataFrame([list(r) for r in rows], columns=cols)
-    return cols, rows_of(pdf, cols)
+    return df.columns, normalized(df.collect())
+
+
+def duck_rows(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
+    rel = duck(data_dir).sql(sql)
+    return list(rel.columns), normalized(rel.fetchall())
 
 
 def assert_matches_sql(df, sql: str, data_dir: str) -> None:
     """The Spark result equals the DuckDB result as a multiset of rows (doubles to 9 places)."""
     cols, got = spark_rows(df)
-    expected_pdf = duck(data_dir).sql(sql).df()
-    assert list(expected_pdf.columns) == cols, (list(expected_pdf.columns), cols)
-    want = rows_of(expected_pdf, cols)
+    want_cols, want = duck_rows(sql, data_dir)
+    assert want_cols == cols, (want_cols, cols)
     assert len(got) == len(want), (len(got), len(want))
     for g, w in zip(got, want):
         assert g == w, (g, w)
