@@ -2,29 +2,49 @@
 
 from __future__ import annotations
 
+import sys
+
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
+# Ship this module's code with the function so Python workers need not import the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def _first_block(a: str, b: str, alo: int, ahi: int, blo: int, bhi: int, size: int) -> tuple[int, int] | None:
+    """Earliest (in ``a``, then ``b``) common block of exactly ``size`` characters, if any."""
+    best = None
+    for j in range(blo, bhi - size + 1):
+        i = a.find(b[j : j + size], alo, ahi)
+        if i >= 0 and (best is None or i < best[0]):
+            best = (i, j)
+    return best
 
-def _longest_match(a: str, b: str, alo: int, ahi: int, blo: int, bhi: int, b_index: dict) -> tuple[int, int, int]:
-    """Longest common block of a[alo:ahi] and b[blo:bhi]; earliest in ``a``, then in ``b``."""
-    best_i, best_j, best_k = alo, blo, 0
-    run: dict[int, int] = {}
-    for i in range(alo, ahi):
-        next_run: dict[int, int] = {}
-        for j in b_index.get(a[i], ()):
-            if j < blo:
-                continue
-            if j >= bhi:
-                break
-            k = run.get(j - 1, 0) + 1
-            next_run[j] = k
-            if k > best_k:
-                best_i, best_j, best_k = i - k + 1, j - k + 1, k
-        run = next_run
-    return best_i, best_j, best_k
+
+def _longest_match(a: str, b: str, alo: int, ahi: int, blo: int, bhi: int) -> tuple[int, int, int]:
+    """Longest common block of a[alo:ahi] and b[blo:bhi]; earliest in ``a``, then in ``b``.
+
+    A common block of length L implies one of every shorter length, so the
+    longest length is found by bisection, each probe searching ``a`` for the
+    substrings of the (short) label with the built-in string search.
+    """
+    lo, hi = 0, min(ahi - alo, bhi - blo)
+    found: dict[int, tuple[int, int]] = {}
+    while lo < hi:
+        mid = (lo + hi + 1) // 2
+        hit = _first_block(a, b, alo, ahi, blo, bhi, mid)
+        if hit is None:
+            hi = mid - 1
+        else:
+            lo = mid
+            found[mid] = hit
+    if lo == 0:
+        return alo, blo, 0
+    i, j = found[lo]
+    return i, j, lo
 
 
 def gestalt_matches(a: str, b: str) -> int:
@@ -33,14 +53,11 @@ def gestalt_matches(a: str, b: str) -> int:
     Take the longest common block (earliest in ``a``, then in ``b``), count it,
     and repeat on the parts to its left and to its right.
     """
-    b_index: dict[str, list[int]] = {}
-    for j, ch in enumerate(b):
-        b_index.setdefault(ch, []).append(j)
     total = 0
     pending = [(0, len(a), 0, len(b))]
     while pending:
         alo, ahi, blo, bhi = pending.pop()
-        i, j, k = _longest_match(a, b, alo, ahi, blo, bhi, b_index)
+        i, j, k = _longest_match(a, b, alo, ahi, blo, bhi)
         if k:
             total += k
             if alo < i and blo < j:
@@ -75,4 +92,6 @@ def label_scores(rendered: Column | str, labels: list[str]) -> Column:
         return pd.Series([[similarity_score(v, lab) for lab in label_list] for v in values])
 
     col = F.col(rendered) if isinstance(rendered, str) else rendered
-    return _scores(col)
+    # Marked non-deterministic so the optimizer keeps it above the de-duplication
+    # and never pushes filters on its result below it or evaluates it twice.
+    return _scores.asNondeterministic()(col)

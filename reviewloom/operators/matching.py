@@ -29,7 +29,16 @@ def rendered_tag_lists(businesses: DataFrame) -> DataFrame:
 
 
 def _scored(businesses: DataFrame, labels: list[tuple[int, str]]) -> DataFrame:
-    return rendered_tag_lists(businesses).withColumn("scores", label_scores("rendered", [lab for _, lab in labels]))
+    """Distinct tag strings with their label scores.
+
+    The distinct strings are hash-spread over the cluster's cores before the
+    Python scorer runs, so scoring is parallel however few files the
+    listings came in.
+    """
+    spark = businesses.sparkSession
+    n = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    spread = rendered_tag_lists(businesses).repartition(n, "categories")
+    return spread.withColumn("scores", label_scores("rendered", [lab for _, lab in labels]))
 
 
 def _labels_array(labels: list[tuple[int, str]]):
