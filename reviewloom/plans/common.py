@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.storagelevel import StorageLevel
 
 from reviewloom.operators import curate as cur
 from reviewloom.operators import golden as gold
@@ -32,8 +33,35 @@ def labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return tb.read_table(spark, data_dir, tb.CATEGORY_LABELS)
 
 
+_MAPPINGS: dict[tuple, DataFrame] = {}
+
+
+def _version(spark: SparkSession, path: str) -> tuple:
+    """Identity of a stored table: its path, size and latest modification time."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    summary = fs.getContentSummary(hpath)
+    latest = max((s.getModificationTime() for s in fs.listStatus(hpath)), default=0)
+    return (path, summary.getLength(), latest)
+
+
 def category_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
-    return mat.best_match(listings(spark, data_dir), labels(spark, data_dir))
+    """Best general category per distinct tag string.
+
+    Scoring runs Python over every distinct string, so within one session the
+    result is computed once per version of the listings and labels tables
+    and kept (memory, spilling to disk) for every job that needs it.
+    """
+    base = data_dir.rstrip("/")
+    key = (
+        spark.sparkContext.applicationId,
+        _version(spark, f"{base}/{tb.BUSINESS_LISTINGS}.parquet"),
+        _version(spark, f"{base}/{tb.CATEGORY_LABELS}.parquet"),
+    )
+    if key not in _MAPPINGS:
+        _MAPPINGS[key] = mat.best_match(listings(spark, data_dir), labels(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
+    return _MAPPINGS[key]
 
 
 def standardized(spark: SparkSession, data_dir: str) -> DataFrame:

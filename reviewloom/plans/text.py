@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from reviewloom.operators import terms as tm
 from reviewloom.plans import common as c
 from reviewloom.plans.common import GOLDEN_CTES, WS_CLASS_SQL, with_ctes
+from reviewloom.session import ensure_checkpoint_dir
 from reviewloom.sources import tables as tb
 
 
@@ -20,7 +21,14 @@ def slice_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tm.clean_reviews(slice_reviews(spark, data_dir))
+    """Cleaned text of the slice.
+
+    The slice is checkpointed first: otherwise the optimizer pushes the
+    "cleaned text is not empty" filter below the golden join and cleans every
+    curated review, twice, instead of only the slice's reviews once.
+    """
+    ensure_checkpoint_dir(spark)
+    return tm.clean_reviews(slice_reviews(spark, data_dir).checkpoint())
 
 
 def category_slice_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
