@@ -131,42 +131,40 @@ def read_curated(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select(*REVIEW_COLUMNS)
 
 
-def write_by_year(df: DataFrame, path: str, mode: str = "append") -> None:
+def write_by_year(df: DataFrame, path: str, mode: str = "append", observation: Observation | None = None) -> None:
     """Store reviews partitioned by UTC year of ``date``, a business's rows together in each year.
 
     Range partitioning on (year, business, review) keeps each business
-    contiguous while letting a hot business spread over several tasks.
+    contiguous while letting a hot business spread over several tasks. An
+    ``observation`` counts the rows written; it sits above the range
+    exchange so the boundary-sampling job does not count rows too.
     """
-    (
+    laid = (
         df.withColumn("year", utc_year("date"))
         .repartitionByRange("year", "business_id", "review_id")
         .sortWithinPartitions("year", "business_id", "review_id")
-        .write.mode(mode)
-        .partitionBy("year")
-        .parquet(path)
     )
+    if observation is not None:
+        laid = laid.observe(observation, F.count(F.lit(1)).alias("inserted"))
+    laid.write.mode(mode).partitionBy("year").parquet(path)
 
 
 def merge_into(spark: SparkSession, staging: DataFrame, target_path: str, unique_keys: bool = True) -> dict:
     """Validate, de-duplicate and insert unseen review ids from ``staging`` into ``target_path``.
 
-    Returns the counts logged by the run: invalid rows, rejected null ids and
-    rows inserted. Running it again on the same staging inserts nothing.
+    Returns the counts logged by the run: staged rows, invalid rows, rejected
+    null ids and rows inserted. Running it again on the same staging inserts nothing.
     """
-    checked = staging.withColumn("_problem", row_problem(include_null_id=False))
-    obs_in = Observation("staging")
-    checked = checked.observe(
-        obs_in,
+    problem = row_problem(include_null_id=False)
+    stats = staging.agg(
         F.count(F.lit(1)).alias("staged"),
-        F.count("_problem").alias("invalid"),
-        F.count_if(F.col("_problem").isNull() & F.col("review_id").isNull()).alias("null_ids"),
-    )
-    valid = cast_reviews(checked.filter(F.col("_problem").isNull() & F.col("review_id").isNotNull()))
-    source = one_per_review(valid) if unique_keys else distinct_reviews(valid)
+        F.count_if(problem.isNotNull()).alias("invalid"),
+        F.count_if(problem.isNull() & F.col("review_id").isNull()).alias("null_ids"),
+    ).first()
+    source = curate(staging, unique_keys)
     inserts = merge_new(source, read_curated(spark, target_path))
-    obs_out = Observation("inserted")
-    inserts = inserts.observe(obs_out, F.count(F.lit(1)).alias("inserted"))
-    write_by_year(inserts, target_path, mode="append")
-    counts = {**obs_in.get, **obs_out.get}
+    written = Observation("inserted")
+    write_by_year(inserts, target_path, mode="append", observation=written)
+    counts = {**stats.asDict(), **written.get}
     log.info("merge into %s: %s", target_path, counts)
     return counts
