@@ -67,19 +67,33 @@ def gestalt_matches(a: str, b: str) -> int:
     return total
 
 
-def similarity_score(a: str, b: str) -> int:
+def indel_matches(a: str, b: str) -> int:
+    """Length of the longest common subsequence (the matched count of an insert/delete distance)."""
+    prev = [0] * (len(b) + 1)
+    for ch in a:
+        cur = [0]
+        for j, bj in enumerate(b):
+            cur.append(prev[j] + 1 if ch == bj else max(prev[j + 1], cur[j]))
+        prev = cur
+    return prev[-1]
+
+
+MATCHERS = {"gestalt": gestalt_matches, "indel": indel_matches}
+
+
+def similarity_score(a: str, b: str, scorer: str = "gestalt") -> int:
     """``100 * 2M / (len(a) + len(b))`` rounded half to even, in exact integer arithmetic."""
     total = len(a) + len(b)
     if total == 0:
         return 0
-    num = 200 * gestalt_matches(a, b)
+    num = 200 * MATCHERS[scorer](a, b)
     q, r = divmod(num, total)
     if 2 * r > total or (2 * r == total and q % 2 == 1):
         q += 1
     return q
 
 
-def label_scores(rendered: Column | str, labels: list[str]) -> Column:
+def label_scores(rendered: Column | str, labels: list[str], scorer: str = "gestalt") -> Column:
     """Array of scores of ``rendered`` against each label, in the order given.
 
     ``labels`` is a small, bounded lookup that travels inside the function;
@@ -89,7 +103,7 @@ def label_scores(rendered: Column | str, labels: list[str]) -> Column:
 
     @pandas_udf("array<int>")
     def _scores(values: pd.Series) -> pd.Series:
-        return pd.Series([[similarity_score(v, lab) for lab in label_list] for v in values])
+        return pd.Series([[similarity_score(v, lab, scorer) for lab in label_list] for v in values])
 
     col = F.col(rendered) if isinstance(rendered, str) else rendered
     # Marked non-deterministic so the optimizer keeps it above the de-duplication

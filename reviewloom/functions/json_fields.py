@@ -20,3 +20,8 @@ def json_fields(text: Column | str, names: list[str]) -> Column:
     col = F.col(text) if isinstance(text, str) else text
     schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
     return F.from_json(col, schema, STRICT_JSON)
+
+
+def json_field(line: Column | str, name: str) -> Column:
+    """One top-level field of a JSON line as text; null when absent."""
+    return json_fields(line, [name]).getField(name)

@@ -72,7 +72,7 @@ def golden(spark: SparkSession, data_dir: str) -> DataFrame:
     return gold.build_golden(curated(spark, data_dir), standardized(spark, data_dir))
 
 
-# Reference SQL (DuckDB dialect) for what the jobs compute, over the tables
+# Expected-result SQL (DuckDB dialect) for what the jobs compute, over the tables
 # registered as views under their own names. Each fragment is one or more
 # common table expressions; ``with_ctes`` joins them in front of a final query.
 

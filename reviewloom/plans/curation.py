@@ -55,7 +55,7 @@ def export_reviews_ndjson(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.read_ndjson(spark, path, schema=cur.REVIEW_SCHEMA)
 
 
-# Reference SQL (DuckDB).
+# Expected-result SQL (DuckDB).
 MERGE_CURATED_REVIEWS_SQL = with_ctes([STAGING_SQL, CURATED_SQL], "SELECT * FROM curated")
 
 EXPORT_REVIEWS_NDJSON_SQL = MERGE_CURATED_REVIEWS_SQL

@@ -83,7 +83,7 @@ def split_review_dump(spark: SparkSession, data_dir: str, n_shards: int = 100) -
     return back.select(F.col("shard").cast("int"), "file_name", F.col("line_no").cast("bigint"), "review_id")
 
 
-# Reference SQL (DuckDB).
+# Expected-result SQL (DuckDB).
 ACCEPTED = "starts_with(file_name, 'elt-inbound/') AND ends_with(file_name, '.json')"
 
 LOAD_INBOUND_FILES_SQL = with_ctes([STAGING_SQL], "SELECT * FROM staging")

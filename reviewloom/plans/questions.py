@@ -104,7 +104,7 @@ def approx_text_length_quantiles(spark: SparkSession, data_dir: str) -> DataFram
     )
 
 
-# Reference SQL (DuckDB) for the exact questions.
+# Expected-result SQL (DuckDB) for the exact questions.
 
 GOLDEN_REVIEWS_SQL = with_ctes(GOLDEN_CTES, "SELECT * FROM golden")
 

@@ -87,7 +87,7 @@ def tfidf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return tm.tfidf(terms, vocab, n)
 
 
-# Reference SQL (DuckDB).
+# Expected-result SQL (DuckDB).
 CLEAN_TEXT_SQL = r"""
 slice AS (
   SELECT review_id, text FROM golden WHERE general_category = 'Shopping & Retail' AND text IS NOT NULL

@@ -1,4 +1,4 @@
-"""Tag and category-mapping jobs against their DuckDB reference SQL."""
+"""Tag and category-mapping jobs against their expected-result SQL run in DuckDB."""
 
 from __future__ import annotations
 

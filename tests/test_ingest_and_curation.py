@@ -1,4 +1,4 @@
-"""Ingest bookkeeping and curation jobs against their DuckDB reference SQL."""
+"""Ingest bookkeeping and curation jobs against their expected-result SQL run in DuckDB."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Golden-table questions against their DuckDB reference SQL, at two scales and on odd data."""
+"""Golden-table questions against their expected-result SQL run in DuckDB, at two scales and on odd data."""
 
 from __future__ import annotations
 

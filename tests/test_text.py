@@ -1,4 +1,4 @@
-"""Text jobs against DuckDB reference SQL, plus hand-worked cleaning cases."""
+"""Text jobs against expected-result SQL run in DuckDB, plus hand-worked cleaning cases."""
 
 from __future__ import annotations
 
