@@ -77,13 +77,17 @@ def business_review_page(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_reviewers_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """HyperLogLog++ distinct reviewers per category (relative error about 1%)."""
+    """HyperLogLog++ distinct reviewers per category.
+
+    A 2% relative standard error keeps estimates well inside a 5% bound while
+    the sketches stay small (4096 registers) to merge across partitions.
+    """
     golden = c.golden(spark, data_dir).select("review_id", "general_category")
     users = c.curated(spark, data_dir).select("review_id", "user_id")
     return (
         golden.join(users, "review_id")
         .groupBy("general_category")
-        .agg(F.approx_count_distinct("user_id", 0.01).alias("approx_reviewers"))
+        .agg(F.approx_count_distinct("user_id", 0.02).alias("approx_reviewers"))
     )
 
 

@@ -39,7 +39,6 @@ def spark():
     session.sparkContext.setLogLevel("ERROR")
     scratch = tempfile.mkdtemp(prefix="reviewloom-tests-")
     if session.conf.get("spark.checkpoint.dir", None) is None:
-        session.conf.set("spark.checkpoint.dir", scratch)
         session.sparkContext.setCheckpointDir(scratch + "/checkpoints")
     yield session
 
