@@ -93,13 +93,17 @@ def sentiment_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cluster_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cluster id per review, plus one row per centroid (kind = centroid) with its non-zero weights."""
+    """Cluster id per review (kind = review), plus one row per centroid (kind = centroid) with its term weights."""
     tmodel = themes_of(spark, data_dir)
-    reviews = tmodel.assigned.select(F.lit("review").alias("kind"), F.col("review_id").alias("id"), "cluster_id")
-    centers = spark.createDataFrame(
-        [("centroid", str(i), i) for i in range(len(tmodel.model.clusterCenters()))], "kind string, id string, cluster_id int"
+    reviews = tmodel.assigned.select(
+        F.lit("review").alias("kind"), F.col("review_id").alias("id"), "cluster_id",
+        F.lit(None).cast("map<string,double>").alias("centroid"),
     )
-    return reviews.unionByName(centers)
+    centers = cl.centroid_table(spark, tmodel.model, tmodel.vocab).groupBy("cluster_id").agg(
+        F.map_from_entries(F.collect_list(F.struct("term", "weight"))).alias("centroid")
+    )
+    centroids = centers.select(F.lit("centroid").alias("kind"), F.col("cluster_id").cast("string").alias("id"), "cluster_id", "centroid")
+    return reviews.unionByName(centroids)
 
 
 def cluster_top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,15 +126,16 @@ def enrich_category_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_enrichment(spark: SparkSession, data_dir: str, results_path: str | None = None) -> DataFrame:
     """Enrich only reviews without an earlier result and append them to the result table.
 
-    ``results_path`` names an existing result table; by default a new one is
-    started, which the first run fills completely.
+    Themes come from a model fit on all cleaned reviews, so new rows are
+    named consistently with the slice; only rows whose id is absent from the
+    result table are appended. ``results_path`` names an existing result
+    table; by default a new one is started, which the first run fills.
     """
     path = results_path or run_folder(spark, "results")
-    clean = pt.cleaned(spark, data_dir)
+    fresh = enrich(spark, data_dir)
     if path_exists(spark, path):
-        clean = clean.join(spark.read.parquet(path).select("review_id"), "review_id", "left_anti")
-    if clean.limit(1).count() > 0:
-        write_results(enrich(spark, data_dir, clean), path, mode="append")
+        fresh = fresh.join(spark.read.parquet(path).select("review_id"), "review_id", "left_anti")
+    write_results(fresh, path, mode="append")
     return spark.read.parquet(path)
 
 
