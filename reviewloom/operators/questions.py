@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reviewloom.functions.dates import utc_year
+from reviewloom.functions.dates import utc_date, utc_year
 
 CATEGORY = "general_category"
 
@@ -152,3 +152,20 @@ def business_review_page(reviews: DataFrame, page: int = 3, page_size: int = 20)
     )
     w = Window.orderBy(F.desc("date"), F.asc("review_id"))
     return rows.select((F.row_number().over(w) + F.lit(offset)).cast("int").alias("row_num"), "review_id", "date", "stars")
+
+
+def monthly_review_volume(reviews: DataFrame) -> DataFrame:
+    """Curated reviews and mean stars per UTC calendar month of the review date."""
+    day = utc_date("date")
+    return reviews.groupBy(F.year(day).alias("review_year"), F.month(day).alias("review_month")).agg(
+        F.count(F.lit(1)).alias("num_reviews"), F.avg("stars").alias("avg_stars")
+    )
+
+
+def top_category_by_state(golden: DataFrame) -> DataFrame:
+    """The most-reviewed general category of each state (ties to the smaller name) and its share of the state's reviews."""
+    counts = golden.groupBy("state", CATEGORY).agg(F.count(F.lit(1)).alias("num_reviews"))
+    w = Window.partitionBy("state").orderBy(F.desc("num_reviews"), F.asc_nulls_last(CATEGORY))
+    total = F.sum("num_reviews").over(Window.partitionBy("state"))
+    ranked = counts.withColumn("share", F.col("num_reviews") / total).withColumn("rank_num", F.row_number().over(w))
+    return ranked.filter(F.col("rank_num") == 1).select("state", CATEGORY, "num_reviews", "share")

@@ -76,6 +76,16 @@ def business_review_page(spark: SparkSession, data_dir: str) -> DataFrame:
     return q.business_review_page(c.curated(spark, data_dir))
 
 
+def monthly_review_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Curated review volume and mean stars per UTC month, for watching ingest volume and rating drift."""
+    return q.monthly_review_volume(c.curated(spark, data_dir))
+
+
+def top_category_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The leading general category of each state by reviews, with its share of the state's reviews."""
+    return q.top_category_by_state(c.golden(spark, data_dir))
+
+
 def approx_reviewers_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """HyperLogLog++ distinct reviewers per category.
 
@@ -208,3 +218,20 @@ page AS (SELECT row_number() OVER (ORDER BY date DESC, review_id) AS row_num, re
     ],
     "SELECT CAST(row_num AS INTEGER) AS row_num, review_id, date, stars FROM page WHERE row_num BETWEEN 41 AND 60",
 )
+
+MONTHLY_REVIEW_VOLUME_SQL = with_ctes(
+    [STAGING_SQL, CURATED_SQL],
+    "SELECT CAST(year(timezone('UTC', date)) AS INTEGER) AS review_year, "
+    "CAST(month(timezone('UTC', date)) AS INTEGER) AS review_month, count(*) AS num_reviews, avg(stars) AS avg_stars "
+    "FROM curated GROUP BY ALL",
+)
+
+TOP_CATEGORY_BY_STATE_SQL = with_ctes(
+    GOLDEN_CTES,
+    """SELECT state, general_category, num_reviews, share FROM (
+      SELECT state, general_category, num_reviews,
+        CAST(num_reviews AS DOUBLE) / sum(num_reviews) OVER (PARTITION BY state) AS share,
+        row_number() OVER (PARTITION BY state ORDER BY num_reviews DESC, general_category NULLS LAST) AS rn
+      FROM (SELECT state, general_category, count(*) AS num_reviews FROM golden GROUP BY ALL))
+    WHERE rn = 1""",
+)

@@ -23,6 +23,8 @@ CASES = [
     (pq.business_categories_by_state, pq.BUSINESS_CATEGORIES_BY_STATE_SQL),
     (pq.top_reviewers, pq.TOP_REVIEWERS_SQL),
     (pq.business_review_page, pq.BUSINESS_REVIEW_PAGE_SQL),
+    (pq.monthly_review_volume, pq.MONTHLY_REVIEW_VOLUME_SQL),
+    (pq.top_category_by_state, pq.TOP_CATEGORY_BY_STATE_SQL),
 ]
 
 
