@@ -24,12 +24,17 @@ def _inbound(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_inbound_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append the lines of every accepted upload to a staging table, repeats kept, and log lines per file."""
-    path = run_folder(spark, "staging")
-    c.staging(spark, data_dir).write.mode("append").parquet(path)
-    staged = spark.read.parquet(path)
-    for row in staged.groupBy("file_name").count().collect():
-        log.info("staged %s lines from %s", row["count"], row["file_name"])
+    """Append the lines of every accepted upload to a staging table, repeats kept.
+
+    Rows loaded per file are written next to the staging table as a report
+    table (one row per file, however many files there are); only totals are logged.
+    """
+    run = run_folder(spark, "staging")
+    c.staging(spark, data_dir).write.mode("append").parquet(f"{run}/staging")
+    staged = spark.read.parquet(f"{run}/staging")
+    staged.groupBy("file_name").agg(F.count(F.lit(1)).alias("rows_loaded")).write.mode("overwrite").parquet(f"{run}/loaded_per_file")
+    totals = spark.read.parquet(f"{run}/loaded_per_file").agg(F.count(F.lit(1)).alias("files"), F.sum("rows_loaded").alias("rows")).first()
+    log.info("staged %s rows from %s files; per-file counts in %s/loaded_per_file", totals["rows"], totals["files"], run)
     return staged
 
 

@@ -35,10 +35,14 @@ def read_uploads(spark: SparkSession, bucket_root: str, schema: T.StructType | N
     return lines.withColumn("file_name", F.substring(path, F.instr(path, F.lit("/" + prefix)) + 1, 1 << 30))
 
 
-def load_uploads(spark: SparkSession, bucket_root: str, staging_path: str, schema: T.StructType | None = None) -> DataFrame:
+def load_uploads(
+    spark: SparkSession, bucket_root: str, staging_path: str, schema: T.StructType | None = None, report_path: str | None = None
+) -> DataFrame:
     """Append every accepted upload's lines to staging; a file with a malformed line is skipped alone.
 
-    Returns one outcome row per file: ``file_name``, ``status`` and ``rows_loaded``.
+    Returns one outcome row per file: ``file_name``, ``status`` and
+    ``rows_loaded``; with ``report_path`` the outcomes are also stored there.
+    Only totals are logged, so the driver never holds one line per file.
     """
     lines = read_uploads(spark, bucket_root, schema).persist()
     per_file = lines.groupBy("file_name").agg(
@@ -52,7 +56,11 @@ def load_uploads(spark: SparkSession, bucket_root: str, staging_path: str, schem
         F.when(F.col("bad") > 0, F.lit(FAILED)).otherwise(F.lit(LOADED)).alias("status"),
         F.when(F.col("bad") > 0, F.lit(0)).otherwise(F.col("n")).cast("bigint").alias("rows_loaded"),
     )
-    for r in outcomes.collect():
-        log.info("upload %s: %s, %s rows", r["file_name"], r["status"], r["rows_loaded"])
-    lines.unpersist()
+    if report_path:
+        outcomes.write.mode("overwrite").parquet(report_path)
+        outcomes = spark.read.parquet(report_path)
+        lines.unpersist()
+    totals = outcomes.groupBy("status").agg(F.count(F.lit(1)).alias("files"), F.sum("rows_loaded").alias("rows")).collect()
+    for r in totals:
+        log.info("uploads %s: %s files, %s rows", r["status"], r["files"], r["rows"])
     return outcomes
