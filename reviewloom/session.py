@@ -57,3 +57,26 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     folder = f"{shared_root(spark)}/reviewloom/_checkpoints"
     spark.sparkContext.setCheckpointDir(folder)
     return folder
+
+
+def cluster_settings(input_bytes: int, target_partition_bytes: int = 256 * 1024 * 1024) -> dict[str, str]:
+    """Suggested settings for a large cluster reading about ``input_bytes`` of review data.
+
+    Shuffles start with enough partitions for ``target_partition_bytes`` each
+    and adaptive execution coalesces the small ones, splits skewed join
+    partitions (a hot business or category) and turns joins whose measured
+    side is small into broadcasts.
+    """
+    shuffle_partitions = max(200, input_bytes // target_partition_bytes)
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes // 2),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+        "spark.sql.shuffle.partitions": str(shuffle_partitions),
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.session.timeZone": "UTC",
+        "spark.sql.execution.arrow.pyspark.enabled": "true",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "5000",
+    }
