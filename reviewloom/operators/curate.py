@@ -26,6 +26,9 @@ REVIEW_SCHEMA = T.StructType(
     ]
 )
 
+# The stored curated table: the six columns plus the year partition.
+CURATED_FILE_SCHEMA = T.StructType([*REVIEW_SCHEMA.fields, T.StructField("year", T.IntegerType())])
+
 # Validation outcomes, in the order they are tested.
 BLANK_TEXT = "blank_text"
 NULL_STARS = "null_stars"
@@ -128,7 +131,7 @@ def read_curated(spark: SparkSession, path: str) -> DataFrame:
     """The curated table at ``path``; empty when it has not been written yet."""
     if not path_exists(spark, path):
         return spark.createDataFrame([], REVIEW_SCHEMA)
-    return spark.read.parquet(path).select(*REVIEW_COLUMNS)
+    return spark.read.schema(CURATED_FILE_SCHEMA).parquet(path).select(*REVIEW_COLUMNS)
 
 
 def write_by_year(df: DataFrame, path: str, mode: str = "append", observation: Observation | None = None) -> None:

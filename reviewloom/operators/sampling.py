@@ -30,7 +30,9 @@ def sample_exact(df: DataFrame, n: int, seed: int = 42, allow_fewer: bool = True
     frac = min(1.0, oversample * n / total + 1e-3)
     threshold = int(-UNIT + frac * 2 * UNIT) if frac < 1.0 else None
     if threshold is not None:
-        candidates = keyed.filter(F.col("_key") < F.lit(threshold))
+        # About oversample * n rows pass; keep them so the count and the ranking share one pass.
+        candidates = keyed.filter(F.col("_key") < F.lit(threshold)).persist()
         if candidates.count() >= n:
-            keyed = candidates
+            return candidates.orderBy("_key", *cols).limit(n).select(*cols)
+        candidates.unpersist()
     return keyed.orderBy("_key", *cols).limit(n).select(*cols)

@@ -93,7 +93,13 @@ def start_curation(
 
 
 def category_counts_stream(
-    spark: SparkSession, target_path: str, businesses: DataFrame, checkpoint_path: str, output_path: str, available_now: bool = True
+    spark: SparkSession,
+    target_path: str,
+    businesses: DataFrame,
+    checkpoint_path: str,
+    output_path: str,
+    available_now: bool = True,
+    processing_time: str | None = None,
 ) -> StreamingQuery:
     """Keep reviews-per-category counts current as curated reviews are appended.
 
@@ -101,8 +107,7 @@ def category_counts_stream(
     its standardized business (stream-static inner join) and counts per
     category in checkpointed state; every batch rewrites the full counts table.
     """
-    schema = spark.read.parquet(target_path).schema
-    inserted = spark.readStream.schema(schema).parquet(target_path).select("review_id", "business_id")
+    inserted = spark.readStream.schema(cur.CURATED_FILE_SCHEMA).parquet(target_path).select("review_id", "business_id")
     cats = businesses.select("business_id", "general_category")
     counts = inserted.join(cats, "business_id").groupBy("general_category").agg(F.count(F.lit(1)).alias("num_reviews"))
 
@@ -110,6 +115,40 @@ def category_counts_stream(
         batch.write.mode("overwrite").parquet(output_path)
 
     writer = counts.writeStream.outputMode("complete").foreachBatch(publish).option("checkpointLocation", checkpoint_path)
-    if available_now:
+    if processing_time:
+        writer = writer.trigger(processingTime=processing_time)
+    elif available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
+
+
+def _make_folder(spark: SparkSession, path: str) -> None:
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(hpath)
+
+
+def start_live(
+    spark: SparkSession,
+    bucket_root: str,
+    schema: T.StructType,
+    businesses: DataFrame,
+    root: str,
+    interval: str = "1 minute",
+) -> tuple[StreamingQuery, StreamingQuery]:
+    """Run curation and live category counts side by side on processing-time triggers.
+
+    Everything lives under ``root`` (a shared folder): staging, the curated
+    table, counts and both checkpoints. The inbound and curated folders are
+    created up front so both streams can watch them before the first upload.
+    """
+    base = root.rstrip("/")
+    target = f"{base}/curated"
+    for folder in (target, f"{bucket_root.rstrip('/')}/{INBOUND_PREFIX.rstrip('/')}"):
+        _make_folder(spark, folder)
+    curation = start_curation(
+        spark, bucket_root, schema, f"{base}/staging", target, f"{base}/checkpoints/curation", processing_time=interval
+    )
+    counts = category_counts_stream(
+        spark, target, businesses, f"{base}/checkpoints/counts", f"{base}/category_counts", processing_time=interval
+    )
+    return curation, counts
