@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -76,6 +74,3 @@ def idf_values(vocab: DataFrame, n_reviews: int) -> DataFrame:
     """The inverse document frequency of each vocabulary term."""
     return vocab.select("term", (F.log(F.lit(1.0 + n_reviews) / (F.lit(1.0) + F.col("df"))) + F.lit(1.0)).alias("idf"))
 
-
-def expected_idf(n_reviews: int, df: int) -> float:
-    return math.log((1.0 + n_reviews) / (1.0 + df)) + 1.0
