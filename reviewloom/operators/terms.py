@@ -40,6 +40,54 @@ def top_words(clean: DataFrame, stop_words: list[str], n: int = 100) -> DataFram
     return top.select(F.row_number().over(w).alias("rank_num"), "word", "n")
 
 
+def _local_top_words(local_top: int):
+    def local(batches):
+        import pandas as pd
+        from pyspark import TaskContext
+
+        counts = None
+        for batch in batches:
+            vc = batch["word"].value_counts()
+            counts = vc if counts is None else counts.add(vc, fill_value=0)
+        if counts is None or counts.empty:
+            return
+        counts = counts.sort_values(ascending=False, kind="stable")
+        bound = int(counts.iloc[local_top]) if len(counts) > local_top else 0
+        top = counts.iloc[:local_top]
+        pid = TaskContext.get().partitionId()
+        yield pd.DataFrame({"pid": pid, "word": top.index.astype(str), "n": top.to_numpy().astype("int64"), "bound": bound})
+
+    return local
+
+
+def threshold_top_words(clean: DataFrame, stop_words: list[str], n: int = 100, local_top: int = 1000) -> DataFrame:
+    """The ``n`` most frequent words with exact counts, shuffling far less than a full count.
+
+    Each partition counts its words and ships only its ``local_top`` most
+    frequent ones, with its ``local_top``-th count as a bound on every word it
+    left out. Summed, each shipped word gets a lower bound (its shipped
+    counts) and an upper bound (plus the bounds of partitions that left it
+    out). Only words whose upper bound reaches the ``n``-th largest lower
+    bound are counted exactly. If a word that no partition shipped could
+    still reach the top ``n``, every word is counted instead, so the answer
+    is always exact.
+    """
+    words = clean.select(F.explode(drop_words(cloud_words("clean_text"), stop_words)).alias("word"))
+    shipped = words.mapInPandas(_local_top_words(local_top), "pid int, word string, n bigint, bound bigint").persist()
+    total_bound = shipped.select("pid", "bound").distinct().agg(F.coalesce(F.sum("bound"), F.lit(0))).first()[0]
+    per_word = shipped.groupBy("word").agg(F.sum("n").alias("low"), F.sum("bound").alias("present"))
+    nth = per_word.orderBy(F.desc("low")).limit(n).agg(F.min("low"), F.count(F.lit(1))).first()
+    if nth[1] < n or total_bound >= nth[0]:
+        shipped.unpersist()
+        return top_words(clean, stop_words, n)
+    upper = F.col("low") + F.lit(total_bound) - F.col("present")
+    candidates = per_word.filter(upper >= F.lit(nth[0])).select("word")
+    exact = words.join(candidates, "word").groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+    top = exact.orderBy(F.desc("n"), F.asc("word")).limit(n)
+    w = Window.orderBy(F.desc("n"), F.asc("word"))
+    return top.select(F.row_number().over(w).alias("rank_num"), "word", "n")
+
+
 def review_tokens(clean: DataFrame, stop_words: list[str]) -> DataFrame:
     """Per review, the term tokens left after stop-word removal, in order."""
     return clean.select("review_id", drop_words(term_tokens("clean_text"), stop_words).alias("tokens"))

@@ -55,3 +55,14 @@ def test_blank_text_is_any_unicode_white_space(spark):
     rows = [(" ",), ("\t\r\n",), ("　 ",), ("",), (None,), (" x ",)]
     df = spark.createDataFrame(rows, "t string")
     assert [r["ok"] for r in df.select(has_text("t").alias("ok")).collect()] == [False, False, False, False, False, True]
+
+
+@pytest.mark.parametrize("local_top", [1000, 20, 3])
+def test_threshold_top_words_equal_full_counts(spark, sf001, local_top):
+    from reviewloom.operators import terms as tm
+
+    clean = pt.cleaned(spark, sf001).repartition(8)
+    stops = pt.stop_words(spark, sf001)
+    want = sorted(tuple(r) for r in tm.top_words(clean, stops).collect())
+    got = sorted(tuple(r) for r in tm.threshold_top_words(clean, stops, local_top=local_top).collect())
+    assert got == want
