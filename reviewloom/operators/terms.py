@@ -96,12 +96,42 @@ def review_tokens(clean: DataFrame, stop_words: list[str]) -> DataFrame:
 def term_counts(clean: DataFrame, stop_words: list[str]) -> DataFrame:
     """(review_id, term, tf) for unigrams and bigrams; bigrams may span removed stop words.
 
-    All terms of a review sit in one partition, so the partial aggregate
-    before the shuffle already yields final counts; the exchange moves
-    output-sized data.
+    All terms of a review sit in one row, so they are counted in place: the
+    term array is sorted, run starts are flagged against the previous element,
+    and run lengths are differences of start positions. Only aligned arrays
+    are zipped (no per-element lookups), so the work stays linear after the
+    sort, and no shuffle is needed before the (review, term) rows are emitted.
     """
-    terms = review_tokens(clean, stop_words).select("review_id", F.explode(with_bigrams(F.col("tokens"))).alias("term"))
-    return terms.groupBy("review_id", "term").agg(F.count(F.lit(1)).alias("tf"))
+    terms = review_tokens(clean, stop_words).select("review_id", with_bigrams(F.col("tokens")).alias("terms"))
+    staged = terms.filter(F.size("terms") > 0).select("review_id", F.array_sort("terms").alias("_s"))
+    staged = staged.select(
+        "review_id",
+        "_s",
+        F.concat(F.array(F.lit(None).cast("string")), F.slice("_s", 1, F.size("_s") - 1)).alias("_prev"),
+    )
+    staged = staged.select(
+        "review_id",
+        "_s",
+        F.zip_with("_s", "_prev", lambda a, b: b.isNull() | (a != b)).alias("_flag"),
+    )
+    staged = staged.select(
+        "review_id",
+        F.filter(F.zip_with("_s", "_flag", lambda t, f: F.when(f, t)), lambda x: x.isNotNull()).alias("_terms"),
+        F.filter(
+            F.zip_with(F.sequence(F.lit(1), F.size("_s")), "_flag", lambda i, f: F.when(f, i)), lambda x: x.isNotNull()
+        ).alias("_starts"),
+        F.size("_s").alias("_n"),
+    )
+    staged = staged.select(
+        "review_id",
+        "_terms",
+        F.zip_with(
+            "_starts",
+            F.concat(F.slice("_starts", 2, F.size("_starts") - 1), F.array(F.col("_n") + 1)),
+            lambda a, b: (b - a).cast("bigint"),
+        ).alias("_tf"),
+    )
+    return staged.select("review_id", F.inline(F.arrays_zip(F.col("_terms").alias("term"), F.col("_tf").alias("tf"))))
 
 
 def vocabulary(terms: DataFrame, n_reviews: int, min_df: int = 10, max_df: float = 0.9) -> DataFrame:
