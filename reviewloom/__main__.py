@@ -5,6 +5,8 @@ from __future__ import annotations
 import argparse
 import inspect
 
+from pyspark.sql import DataFrame
+
 from reviewloom.plans import categories, curation, enrichment, ingest, latent, questions, text
 from reviewloom.session import local_session
 
@@ -12,14 +14,15 @@ MODULES = [ingest, curation, categories, questions, text, enrichment, latent]
 
 
 def jobs() -> dict:
-    """Every public ``job(spark, data_dir)`` function of the plan modules, by name."""
+    """Every public ``job(spark, data_dir) -> DataFrame`` of the plan modules, by name."""
     found = {}
     for module in MODULES:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if fn.__module__ != module.__name__ or name.startswith("_"):
                 continue
-            params = list(inspect.signature(fn).parameters)
-            if params[:2] == ["spark", "data_dir"]:
+            sig = inspect.signature(fn)
+            returns_frame = sig.return_annotation in ("DataFrame", DataFrame)
+            if list(sig.parameters)[:2] == ["spark", "data_dir"] and returns_frame:
                 found[name] = fn
     return found
 
