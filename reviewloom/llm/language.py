@@ -164,7 +164,7 @@ def train(
     right = p.argmax(1) == label[check]
     if right.any():
         # A little below the quantile, since the sample is small and clean texts must stay.
-        model.reject_below = 0.95 * float(np.quantile(p.max(1)[right], rejected))
+        model.reject_below = 0.85 * float(np.quantile(p.max(1)[right], rejected))
     return model
 
 
