@@ -12,16 +12,16 @@ by slot, from a fixed pool, which spares computing logarithms for each word.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 from functools import cached_property
-from zlib import crc32
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from reviewloom.llm.texts import word_hashes
+
 SLOTS = 64
 POOL = 1 << 18
 ROWS = 4_096  # words of one text looked at together
@@ -43,11 +43,10 @@ class Sampler:
 
     def signature(self, text: str | None) -> str:
         """Four hexadecimal digits per slot; empty for text without words."""
-        counts = Counter(text.lower().encode().split()) if isinstance(text, str) else {}
-        if not counts:
+        keys, weights = np.unique(word_hashes(text), return_counts=True)
+        if not len(keys):
             return ""
-        keys = np.fromiter(map(crc32, counts), np.uint64, len(counts))
-        weights = np.fromiter(counts.values(), np.float32, len(counts))
+        weights = weights.astype(np.float32)
         parts = [self._least(keys[i : i + ROWS], weights[i : i + ROWS]) for i in range(0, len(keys), ROWS)]
         draws, names = (np.array(x) for x in zip(*parts))
         return names[draws.argmin(0), self.slots].astype(">u2").tobytes().hex()

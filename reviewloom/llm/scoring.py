@@ -15,14 +15,13 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from zlib import crc32
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewloom.llm.texts import chunks, documents
+from reviewloom.llm.texts import documents, word_hashes
 
 WORDS = 1 << 16  # hashes that tell words apart; 0 stands outside the text
 WIDTH = 8  # numbers per word
@@ -31,25 +30,11 @@ OWN_CLASSES = 48
 WINDOW = (-2, -1, 1, 2)
 MASKED = 16  # one word in so many is masked in a round
 BATCH = 2_048
-MAX_WORDS = 500_000  # remembered by one worker
 
 
-class WordIds:
-    """Numbers of words, remembered from text to text."""
-
-    def __init__(self):
-        self.known: dict[str, int] = {}
-
-    def of(self, text: str) -> np.ndarray:
-        words = text.lower().split()
-        found = list(map(self.known.get, words))
-        if None in found:
-            if len(self.known) > MAX_WORDS:
-                self.known.clear()
-            for i, (word, number) in enumerate(zip(words, found)):
-                if number is None:
-                    found[i] = self.known[word] = crc32(word.encode()) % (WORDS - 1) + 1
-        return np.array(found, np.int64)
+def word_ids(text: str) -> np.ndarray:
+    """Numbers of a text's words, from 1."""
+    return (word_hashes(text) % np.uint64(WORDS - 1)).astype(np.int64) + 1
 
 
 def contexts(ids: np.ndarray) -> np.ndarray:
@@ -110,14 +95,12 @@ class WindowModel:
 
         @F.pandas_udf("n_words long, log_likelihood double, mean double")
         def scores(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-            words = WordIds()
             for batch in batches:
                 rows = []
-                for part in chunks(batch):
-                    ids = [words.of(t) for t in part]
-                    for own in ids:
-                        total = float(model.log_likelihood(own).sum())
-                        rows.append((len(own), total, total / len(own) if len(own) else None))
+                for text in batch:
+                    ids = word_ids(text)
+                    total = float(model.log_likelihood(ids).sum())
+                    rows.append((len(ids), total, total / len(ids) if len(ids) else None))
                 yield pd.DataFrame(rows, columns=["n_words", "log_likelihood", "mean"])
 
         return scores(text)
@@ -127,10 +110,10 @@ def word_counts(docs: DataFrame) -> np.ndarray:
     """How often each word number stands in all texts; tasks count first, Spark adds up."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words, total = WordIds(), np.zeros(WORDS, np.int64)
+        total = np.zeros(WORDS, np.int64)
         for batch in batches:
             for text in batch["text"].dropna():
-                np.add.at(total, words.of(text), 1)
+                np.add.at(total, word_ids(text), 1)
         used = np.flatnonzero(total)
         yield pd.DataFrame({"word": used, "n": total[used]})
 
@@ -155,7 +138,7 @@ def _round(docs: DataFrame, model: WindowModel, turn: int, rate: float) -> Windo
     """Let every task learn from its own documents, and average their networks by words learnt from."""
 
     def learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words, own = WordIds(), WindowModel(model.classes, model.shares, model.words.copy(), model.out.copy())
+        own = WindowModel(model.classes, model.shares, model.words.copy(), model.out.copy())
         met, steps = np.zeros(WORDS, np.int64), 0
         around, target, waiting = [], [], 0
 
@@ -170,7 +153,7 @@ def _round(docs: DataFrame, model: WindowModel, turn: int, rate: float) -> Windo
 
         for batch in batches:
             for text in batch["text"].dropna():
-                ids = words.of(text)
+                ids = word_ids(text)
                 at = np.arange((turn * 5 + len(ids)) % MASKED, len(ids), MASKED)
                 if len(at):
                     around.append(contexts(ids)[at])
