@@ -38,7 +38,7 @@ ASCII_PATTERN = re.compile(r"'(?:s|t|re|ve|m|ll|d)| ?[A-Za-z]+| ?[0-9]+| ?[^\sA-
 
 # Words, stretches between spaces and token pairs remembered by one worker; beyond
 # these the memory starts afresh.
-MAX_WORDS = 500_000
+MAX_WORDS = 1_000_000
 MAX_PAIRS = 1_000_000
 
 
