@@ -143,7 +143,7 @@ def _sample(labelled: DataFrame, docs: DataFrame, max_docs: int, buckets: int) -
 
 
 def train(
-    labelled: DataFrame, docs: DataFrame, max_docs: int = 6_000, buckets: int = 1 << 20, least_docs: int = 4, epochs: int = 25, shrink: float = 2e-4, seed: int = 7
+    labelled: DataFrame, docs: DataFrame, max_docs: int = 4_000, buckets: int = 1 << 20, least_docs: int = 4, epochs: int = 25, shrink: float = 2e-4, seed: int = 7
 ) -> ToxicityModel:
     """Fit sentence weights from document labels (doc_id, toxic) and texts (doc_id, text).
 
@@ -171,8 +171,8 @@ def fit(rows: pd.DataFrame, buckets: int, least_docs: int, epochs: int, shrink:
         keep = seen[x] >= least_docs
         # Each word or stem counts once in a sentence.
         pairs = np.unique(np.frombuffer(s, "<u4").astype(np.int64)[keep] * buckets + x[keep])
-        docs_of.append(np.searchsorted(used, pairs % buckets))
-        sentences.append(pairs // buckets)
+        docs_of.append(np.searchsorted(used, pairs % buckets).astype(np.int32))
+        sentences.append((pairs // buckets).astype(np.int32))
 
     random = np.random.default_rng(seed)
     bias, square, square_bias = -4.0, np.full(len(used), 1e-8), 1e-8
