@@ -115,6 +115,8 @@ def _parse(data: bytes, at: int) -> Record | str:
     if head_end < 0:
         return "header does not end"
     fields = _fields(data[at:head_end])
+    if not fields.get("warc-type") or not fields.get("warc-record-id"):
+        return "no type or id"
     if not fields.get("content-length", "").isdigit():
         return "no content length"
     begin = head_end + len(END)
