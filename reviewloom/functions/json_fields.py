@@ -6,20 +6,22 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Strict JSON: single-quoted text is malformed, as in the JSON standard.
-STRICT_JSON = {"allowSingleQuotes": "false", "mode": "PERMISSIVE"}
+# Strict JSON: single-quoted text and NaN are malformed, as in the JSON standard.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "mode": "PERMISSIVE"}
 
 
 def json_fields(text: Column | str, names: list[str]) -> Column:
     """Struct of top-level fields of a JSON object, each as text.
 
-    A JSON string gives its content, a number or boolean its JSON spelling,
-    an object or array its JSON text. Missing keys, JSON null, invalid JSON
+    A JSON string gives its content, a number or boolean its JSON value (1.50
+    gives 1.5), an object or array its JSON text. Missing keys, JSON null, invalid JSON
     and non-object values give null. Keys match case-sensitively.
     """
     col = F.col(text) if isinstance(text, str) else text
     schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
-    return F.from_json(col, schema, STRICT_JSON)
+    # The parser stops behind the first value; as the only element of an array, text behind it is an error.
+    parsed = F.from_json(F.concat(F.lit("["), col, F.lit("]")), T.ArrayType(schema), STRICT_JSON)
+    return F.when(F.size(parsed) == 1, parsed[0])
 
 
 def json_field(line: Column | str, name: str) -> Column:

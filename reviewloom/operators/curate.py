@@ -77,15 +77,18 @@ def valid_reviews(staging: DataFrame) -> DataFrame:
     return cast_reviews(staging.filter(is_valid_row() & F.col("review_id").isNotNull()))
 
 
-def one_per_review(reviews: DataFrame) -> DataFrame:
+def one_per_review(reviews: DataFrame, with_text: bool = True) -> DataFrame:
     """Keep one row per review id: earliest date, then smallest user, business, stars, text.
 
     A single ``min`` over a struct: the aggregate runs partially on each
     partition before the shuffle, so a hot id costs one row per partition.
-    Struct comparison puts nulls first, as the rule wants.
+    Struct comparison puts nulls first, as the rule wants. Text only decides
+    between rows that are otherwise equal, so without it (``with_text=False``)
+    the other columns stay the same and no text is shuffled.
     """
-    keep = F.min(F.struct("date", "user_id", "business_id", "stars", "text")).alias("keep")
-    return reviews.groupBy("review_id").agg(keep).select("review_id", *[F.col(f"keep.{c}").alias(c) for c in REVIEW_COLUMNS[1:]])
+    ranked = ["date", "user_id", "business_id", "stars", *(["text"] if with_text else [])]
+    keep = F.min(F.struct(*ranked)).alias("keep")
+    return reviews.groupBy("review_id").agg(keep).select("review_id", *[F.col(f"keep.{c}").alias(c) for c in REVIEW_COLUMNS[1:] if c in ranked])
 
 
 def distinct_reviews(reviews: DataFrame) -> DataFrame:
@@ -93,10 +96,10 @@ def distinct_reviews(reviews: DataFrame) -> DataFrame:
     return reviews.distinct()
 
 
-def curate(staging: DataFrame, unique_keys: bool = True) -> DataFrame:
+def curate(staging: DataFrame, unique_keys: bool = True, with_text: bool = True) -> DataFrame:
     """Validated, typed and de-duplicated reviews, one row per review id by default."""
     valid = valid_reviews(staging)
-    return one_per_review(valid) if unique_keys else distinct_reviews(valid)
+    return one_per_review(valid, with_text) if unique_keys else distinct_reviews(valid)
 
 
 def merge_new(source: DataFrame, target: DataFrame, key: str = "review_id") -> DataFrame:

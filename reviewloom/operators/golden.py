@@ -11,6 +11,8 @@ GOLDEN_COLUMNS = ["review_id", "business_id", "text", "star_review", "star_busin
 def build_golden(reviews: DataFrame, businesses: DataFrame, how: str = "inner") -> DataFrame:
     """One row per curated review whose business is listed, with both ratings side by side.
 
+    Reviews without a text column give rows without one.
+
     The join is planned by adaptive execution: a broadcast when the measured
     business side is small, otherwise a sort-merge join whose skewed
     partitions (a hot business) are split.
@@ -18,8 +20,8 @@ def build_golden(reviews: DataFrame, businesses: DataFrame, how: str = "inner")
     b = businesses.select(
         "business_id", F.col("stars").alias("star_business"), "state", "general_category"
     )
-    r = reviews.select("review_id", "business_id", "text", F.col("stars").alias("star_review"))
-    return r.join(b, "business_id", how).select(*GOLDEN_COLUMNS)
+    r = reviews.withColumnRenamed("stars", "star_review")
+    return r.join(b, "business_id", how).select(*(c for c in GOLDEN_COLUMNS if c != "text" or c in reviews.columns))
 
 
 def orphan_reviews(reviews: DataFrame, businesses: DataFrame) -> DataFrame:

@@ -20,9 +20,9 @@ def staging(spark: SparkSession, data_dir: str) -> DataFrame:
     return cur.staging_rows(feed(spark, data_dir))
 
 
-def curated(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Curated reviews as the merge into an empty target produces them."""
-    return cur.curate(staging(spark, data_dir))
+def curated(spark: SparkSession, data_dir: str, with_text: bool = True) -> DataFrame:
+    """Curated reviews as the merge into an empty target produces them, if wanted without their text."""
+    return cur.curate(staging(spark, data_dir), with_text=with_text)
 
 
 def listings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,8 +68,8 @@ def standardized(spark: SparkSession, data_dir: str) -> DataFrame:
     return mat.standardize(listings(spark, data_dir), category_mapping(spark, data_dir))
 
 
-def golden(spark: SparkSession, data_dir: str) -> DataFrame:
-    return gold.build_golden(curated(spark, data_dir), standardized(spark, data_dir))
+def golden(spark: SparkSession, data_dir: str, with_text: bool = True) -> DataFrame:
+    return gold.build_golden(curated(spark, data_dir, with_text), standardized(spark, data_dir))
 
 
 # Expected-result SQL (DuckDB dialect) for what the jobs compute, over the tables

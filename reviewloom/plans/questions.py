@@ -21,47 +21,47 @@ def build_golden_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orphan_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Curated reviews whose business is null or unlisted."""
-    return gold.orphan_reviews(c.curated(spark, data_dir), c.listings(spark, data_dir))
+    return gold.orphan_reviews(c.curated(spark, data_dir, with_text=False), c.listings(spark, data_dir))
 
 
 def businesses_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    return q.businesses_per_category(c.golden(spark, data_dir))
+    return q.businesses_per_category(c.golden(spark, data_dir, with_text=False))
 
 
 def reviews_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    return q.reviews_per_category(c.golden(spark, data_dir))
+    return q.reviews_per_category(c.golden(spark, data_dir, with_text=False))
 
 
 def five_star_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    return q.five_star_share(c.golden(spark, data_dir))
+    return q.five_star_share(c.golden(spark, data_dir, with_text=False))
 
 
 def category_rating(spark: SparkSession, data_dir: str) -> DataFrame:
-    return q.category_rating(c.golden(spark, data_dir))
+    return q.category_rating(c.golden(spark, data_dir, with_text=False))
 
 
 def top_businesses_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    return q.top_businesses_by_state(c.golden(spark, data_dir))
+    return q.top_businesses_by_state(c.golden(spark, data_dir, with_text=False))
 
 
 def five_star_share_per_business(spark: SparkSession, data_dir: str) -> DataFrame:
-    return q.five_star_share_per_business(c.golden(spark, data_dir))
+    return q.five_star_share_per_business(c.golden(spark, data_dir, with_text=False))
 
 
 def high_volume_business_rating(spark: SparkSession, data_dir: str) -> DataFrame:
-    return q.high_volume_business_rating(c.golden(spark, data_dir))
+    return q.high_volume_business_rating(c.golden(spark, data_dir, with_text=False))
 
 
 def category_star_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    return q.category_star_distribution(c.golden(spark, data_dir))
+    return q.category_star_distribution(c.golden(spark, data_dir, with_text=False))
 
 
 def state_category_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    return q.state_category_reviews(c.golden(spark, data_dir))
+    return q.state_category_reviews(c.golden(spark, data_dir, with_text=False))
 
 
 def yearly_category_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    return q.yearly_category_reviews(c.golden(spark, data_dir), c.curated(spark, data_dir))
+    return q.yearly_category_reviews(c.golden(spark, data_dir, with_text=False), c.curated(spark, data_dir, with_text=False))
 
 
 def business_categories_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,35 +69,35 @@ def business_categories_by_state(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def top_reviewers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return q.top_reviewers(c.curated(spark, data_dir))
+    return q.top_reviewers(c.curated(spark, data_dir, with_text=False))
 
 
 def business_review_page(spark: SparkSession, data_dir: str) -> DataFrame:
-    return q.business_review_page(c.curated(spark, data_dir))
+    return q.business_review_page(c.curated(spark, data_dir, with_text=False))
 
 
 def monthly_review_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Curated review volume and mean stars per UTC month, for watching ingest volume and rating drift."""
-    return q.monthly_review_volume(c.curated(spark, data_dir))
+    return q.monthly_review_volume(c.curated(spark, data_dir, with_text=False))
 
 
 def top_category_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The leading general category of each state by reviews, with its share of the state's reviews."""
-    return q.top_category_by_state(c.golden(spark, data_dir))
+    return q.top_category_by_state(c.golden(spark, data_dir, with_text=False))
 
 
 def approx_reviewers_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """HyperLogLog++ distinct reviewers per category.
 
-    A 2% relative standard error keeps estimates well inside a 5% bound while
-    the sketches stay small (4096 registers) to merge across partitions.
+    A relative standard error of 0.5% keeps every category's estimate inside a
+    5% bound; a sketch is still only 64 KB to merge across partitions.
     """
-    golden = c.golden(spark, data_dir).select("review_id", "general_category")
-    users = c.curated(spark, data_dir).select("review_id", "user_id")
+    golden = c.golden(spark, data_dir, with_text=False).select("review_id", "general_category")
+    users = c.curated(spark, data_dir, with_text=False).select("review_id", "user_id")
     return (
         golden.join(users, "review_id")
         .groupBy("general_category")
-        .agg(F.approx_count_distinct("user_id", 0.02).alias("approx_reviewers"))
+        .agg(F.approx_count_distinct("user_id", 0.005).alias("approx_reviewers"))
     )
 
 

@@ -46,11 +46,10 @@ def top_words(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Heavy-hitter words with their counts.
 
-    Counting is partially aggregated on every partition before the shuffle
-    and the top 100 are taken with a bounded top-k, so the estimate is the
-    exact count, well inside the 1% tolerance.
+    Partitions ship only their leading words; what can still reach the top 100
+    is counted exactly, so the estimates are exact too.
     """
-    return tm.top_words(cleaned(spark, data_dir), stop_words(spark, data_dir)).select("word", F.col("n").alias("approx_n"))
+    return tm.threshold_top_words(cleaned(spark, data_dir), stop_words(spark, data_dir)).select("word", F.col("n").alias("approx_n"))
 
 
 def slice_kpis(spark: SparkSession, data_dir: str) -> DataFrame:

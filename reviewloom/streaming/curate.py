@@ -23,6 +23,8 @@ from reviewloom.operators import curate as cur
 log = logging.getLogger(__name__)
 
 CORRUPT = "_corrupt_record"
+# Files are new however old they are beside the newest one; by default a stream drops those over a week older.
+MAX_FILE_AGE = "36500d"
 
 
 def upload_schema(spark: SparkSession, sample_path: str) -> T.StructType:
@@ -45,6 +47,7 @@ def inbound_stream(spark: SparkSession, bucket_root: str, schema: T.StructType,
         .option("pathGlobFilter", f"*{suffix}")
         .option("maxFilesPerTrigger", 1)
         .option("latestFirst", "false")
+        .option("maxFileAge", MAX_FILE_AGE)
         .json(f"{root}/{prefix.rstrip('/')}")
     )
     path = F.col("_metadata.file_path")
@@ -107,7 +110,7 @@ def category_counts_stream(
     its standardized business (stream-static inner join) and counts per
     category in checkpointed state; every batch rewrites the full counts table.
     """
-    inserted = spark.readStream.schema(cur.CURATED_FILE_SCHEMA).parquet(target_path).select("review_id", "business_id")
+    inserted = spark.readStream.schema(cur.CURATED_FILE_SCHEMA).option("maxFileAge", MAX_FILE_AGE).parquet(target_path).select("review_id", "business_id")
     cats = businesses.select("business_id", "general_category")
     counts = inserted.join(cats, "business_id").groupBy("general_category").agg(F.count(F.lit(1)).alias("num_reviews"))
 
