@@ -38,7 +38,10 @@ def with_originals(pages: DataFrame, least_bytes: int = 1_000) -> DataFrame:
     rows = pages.select("page_id", F.coalesce("url", F.lit("")).alias("url"), F.coalesce("html", F.lit("")).alias("payload"))
     digest = F.when(F.octet_length("payload") >= least_bytes, F.sha1("payload"))
     first = rows.select("page_id", digest.alias("digest")).where("digest is not null").groupBy("digest").agg(F.max("page_id").alias("original"), F.count("*").alias("n"))
-    joined = rows.withColumn("digest", digest).join(first.where("n > 1").drop("n"), "digest", "left")
+    # Stored first, so that Spark knows its size: if it is small, the payloads need no shuffle.
+    stored = run_folder(pages.sparkSession, "originals")
+    first.where("n > 1").select("digest", "original").write.parquet(stored)
+    joined = rows.withColumn("digest", digest).join(pages.sparkSession.read.parquet(stored), "digest", "left")
     return joined.select("page_id", "url", "payload", F.when(F.col("original") != F.col("page_id"), F.col("original")).alias("refers_to"))
 
 
