@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 REVIEW_FEED = "review_feed"
 INBOUND_FILES = "inbound_files"
+RAW_UPLOADS = "raw_uploads"
 BUSINESS_LISTINGS = "business_listings"
 CATEGORY_LABELS = "category_labels"
 THEME_RULES = "theme_rules"
