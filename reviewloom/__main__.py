@@ -7,10 +7,10 @@ import inspect
 
 from pyspark.sql import DataFrame
 
-from reviewloom.plans import categories, curation, enrichment, ingest, latent, questions, text
+from reviewloom.plans import categories, curation, enrichment, ingest, latent, questions, text, themes, uploads
 from reviewloom.session import local_session
 
-MODULES = [ingest, curation, categories, questions, text, enrichment, latent]
+MODULES = [ingest, curation, categories, questions, text, enrichment, latent, themes, uploads]
 
 
 def jobs() -> dict:
