@@ -110,14 +110,17 @@ def profile_columns(df: DataFrame) -> DataFrame:
     )
 
 
-def duplicate_counts(feed: DataFrame, key: str = "review_id", row_columns: list[str] | None = None) -> DataFrame:
-    """Rows beyond the first per key and exact repeated rows (nulls equal to each other)."""
-    cols = row_columns or ["review_id", "user_id", "business_id", "stars", "text", "date"]
-    return feed.agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count_distinct(F.struct(key)).alias("n_distinct_ids"),
-        F.count_distinct(F.struct(*cols)).alias("n_distinct_rows"),
-    ).select(
+def duplicate_counts(feed: DataFrame) -> DataFrame:
+    """Rows beyond the first per review id and exact repeated rows (nulls equal to each other).
+
+    Equal rows are counted first, then ids among them. Texts are compared by
+    their SHA-256, so that none is shuffled.
+    """
+    row = [F.col(c) for c in ("review_id", "user_id", "business_id", "stars", "date")]
+    rows = feed.groupBy(*row, F.sha2("text", 256).alias("text")).agg(F.count(F.lit(1)).alias("n"))
+    ids = rows.groupBy("review_id").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("versions"))
+    n_rows, versions = F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.sum("versions"), F.lit(0))
+    return ids.agg(n_rows.alias("n_rows"), F.count(F.lit(1)).alias("n_distinct_ids"), versions.alias("n_distinct_rows")).select(
         "n_rows",
         "n_distinct_ids",
         (F.col("n_rows") - F.col("n_distinct_ids")).alias("dup_id_rows"),

@@ -17,6 +17,7 @@ from reviewloom.operators.curate import path_exists
 from reviewloom.operators.sentiment import score_sentiment
 from reviewloom.plans import common as c
 from reviewloom.plans import text as pt
+from reviewloom.plans.themes import add_themes
 from reviewloom.session import ensure_checkpoint_dir, run_folder
 from reviewloom.sources import tables as tb
 
@@ -123,22 +124,28 @@ def enrich_category_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def incremental_enrichment(spark: SparkSession, data_dir: str, results_path: str | None = None) -> DataFrame:
-    """Enrich only reviews without an earlier result and append them to the result table.
+def enrich_new(clean: DataFrame, stop_words: list[str], rules: DataFrame, lexicon: DataFrame, folder: str) -> DataFrame:
+    """Enrich the reviews that have no result in ``folder`` yet, append them and return all results.
 
-    Themes come from a model fit on all cleaned reviews, so new rows are
-    named consistently with the slice; only rows whose id is absent from the
-    result table are appended. ``results_path`` names an existing result
-    table; by default a new one is started, which the first run fills.
+    The first run fits the themes and saves their model in ``folder``. Later runs apply it and score
+    new reviews only, so earlier results stay as they are. A run cut short is completed by the next.
     """
-    path = results_path or run_folder(spark, "results")
-    fresh = enrich(spark, data_dir)
+    spark, path = clean.sparkSession, f"{folder}/results"
+    themes = add_themes(clean, stop_words, rules, f"{folder}/themes")
     if path_exists(spark, path):
-        fresh = fresh.join(spark.read.parquet(path).select("review_id"), "review_id", "left_anti")
-    write_results(fresh, path, mode="append")
+        themes = themes.join(spark.read.parquet(path).select("review_id"), "review_id", "left_anti")
+    scored = score_sentiment(clean.join(themes.select("review_id"), "review_id", "left_semi"), lexicon)
+    results = scored.select("review_id", "sentiment", "sentiment_score").join(themes, "review_id")
+    write_results(results, path, mode="append")
     return spark.read.parquet(path)
 
 
+def incremental_enrichment(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Add results for new reviews to those kept in ``folder``; by default a new folder is started."""
+    clean, stop_words = pt.cleaned(spark, data_dir), pt.stop_words(spark, data_dir)
+    return enrich_new(clean, stop_words, _rules(spark, data_dir), _lexicon(spark, data_dir), folder or run_folder(spark, "enrichment"))
+
+
 def silhouette_score(spark: SparkSession, data_dir: str) -> DataFrame:
     tmodel = themes_of(spark, data_dir)
     score = cl.silhouette(tmodel.assigned)

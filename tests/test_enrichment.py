@@ -118,3 +118,15 @@ def test_text_length_quantiles_within_one_percent_of_rank(spark, sf001):
             below = sum(1 for v in values if v < got)
             at_most = sum(1 for v in values if v <= got)
             assert below - 0.01 * n <= q * n <= at_most + 0.01 * n
+
+
+def test_only_new_reviews_are_enriched(spark, lexicon, tmp_path):
+    texts = [(f"r{i}", "good shoes" if i % 2 else "bad soup") for i in range(40)]
+    rules = spark.createDataFrame([("shoes", "Shoes"), ("soup", "Food"), (None, "Other")], "cluster_top_terms string, review_theme string")
+    runs = []
+    for rows in (texts, [*texts, ("new", "great soup")], [("r0", "changed since"), ("new", "great soup")]):
+        clean = spark.createDataFrame(rows, "review_id string, clean_text string")
+        runs.append({r["review_id"]: r for r in pe.enrich_new(clean, [], rules, lexicon, str(tmp_path)).collect()})
+    assert len(runs[0]) == 40 and runs[0]["r0"]["sentiment"] == "Negative" and runs[0]["r1"]["review_theme"] == "Shoes"
+    assert runs[1] == runs[2] == {**runs[0], "new": runs[1]["new"]}
+    assert runs[1]["new"]["run"] == 2 and runs[1]["new"]["review_theme"] == "Food" and runs[1]["new"]["sentiment"] == "Positive"

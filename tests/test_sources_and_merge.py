@@ -128,3 +128,9 @@ def test_csv_round_trip_keeps_commas_quotes_and_blanks(spark):
     files.write_csv(df, path)
     back = files.read_csv(spark, path, "categories string, general_category string, similarity_score int")
     assert sorted(tuple(r) for r in back.collect()) == sorted(rows)
+
+
+def test_sample_tells_rows_apart_by_where_nulls_are(spark):
+    rows = [(1, None)] * 3 + [(None, 1)] * 3 + [(i, i) for i in range(4)]
+    got = [tuple(r) for r in sample_exact(spark.createDataFrame(rows, "a int, b int"), 9).collect()]
+    assert len(got) == 9 and all(got.count(r) <= rows.count(r) for r in got)
