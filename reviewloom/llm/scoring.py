@@ -8,9 +8,9 @@ vocabulary are spelt, each letter predicted from the letter before and the words
 around, so that every possible word has a probability that depends on its context.
 
 The vocabulary holds the most frequent words of the corpus, counted exactly.
-Training goes over the whole corpus: in each round every task starts from the same
+Training goes over every word: in each round every task starts from the same
 network, learns from its own documents, and Spark averages what the tasks
-learnt. Each round masks other words.
+learnt. The rounds mask different words and together all of them.
 """
 
 from __future__ import annotations
@@ -269,8 +269,8 @@ def untrained(docs: DataFrame, vocabulary: int = VOCABULARY) -> tuple[WindowMode
 
 
 def masked(length: int, turn: int, rounds: int) -> np.ndarray:
-    """Which places of a text a round masks."""
-    return np.arange(length) % 16 == (turn * 5 + length) % 16
+    """Which places of a text a round masks; all rounds together mask each place once."""
+    return np.arange(length) % rounds == turn
 
 
 def _round(docs: DataFrame, model: WindowModel, turn: int, rounds: int, rate: float) -> WindowModel:
