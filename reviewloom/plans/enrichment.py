@@ -6,11 +6,13 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.ml.clustering import KMeansModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
+from reviewloom.functions.text import clean_text
 from reviewloom.operators import clustering as cl
+from reviewloom.operators import grouped_kmeans as gk
 from reviewloom.operators import reports as rp
 from reviewloom.operators import terms as tm
 from reviewloom.operators.curate import path_exists
@@ -140,6 +142,52 @@ def enrich_new(clean: DataFrame, stop_words: list[str], rules: DataFrame, lexico
     return spark.read.parquet(path)
 
 
+def group_weights(clean: DataFrame, stop_words: list[str], folder: str) -> tuple[DataFrame, DataFrame]:
+    """TF-IDF weights (grp, id, term, weight) and vocabularies (grp, term, df) of reviews (grp, id, clean_text).
+
+    Review and document counts are those of each group.
+    """
+    terms = tm.term_counts(clean.select(F.struct("grp", "id").alias("review_id"), "clean_text"), stop_words)
+    terms = terms.select("review_id.*", "term", "tf")
+    sizes = clean.groupBy("grp").agg(F.count(F.lit(1)).alias("n"))
+    df = terms.groupBy("grp", "term").agg(F.count(F.lit(1)).alias("df")).join(F.broadcast(sizes), "grp")
+    df.where((F.col("df") >= 10) & (F.col("df") <= 0.9 * F.col("n"))).write.parquet(f"{folder}/vocabulary")
+    vocabulary = clean.sparkSession.read.parquet(f"{folder}/vocabulary")
+    idf = F.log((1.0 + F.col("n")) / (1.0 + F.col("df"))) + 1.0
+    raw = terms.join(vocabulary, ["grp", "term"]).select("grp", "id", "term", (F.col("tf") * idf).alias("raw"))
+    length = F.sqrt(F.sum(F.col("raw") * F.col("raw")).over(Window.partitionBy("grp", "id")))
+    raw.select("grp", "id", "term", (F.col("raw") / length).alias("weight")).write.parquet(f"{folder}/weights")
+    return clean.sparkSession.read.parquet(f"{folder}/weights"), vocabulary
+
+
+def enrich_groups(reviews: DataFrame, stop_words: list[str], lexicon: DataFrame, folder: str, k: int = N_CLUSTERS) -> DataFrame:
+    """Sentiment and themes of cleaned reviews (review_id, general_category, clean_text), themes within each category.
+
+    All categories are fitted together. A null category is a group of its own.
+    """
+    group = F.coalesce(F.concat(F.lit("="), "general_category"), F.lit(""))
+    clean = reviews.select(group.alias("grp"), F.col("review_id").alias("id"), "clean_text")
+    weights, vocabulary = group_weights(clean, stop_words, folder)
+    clusters = gk.fit_groups(clean.select("grp", "id", F.lit(k).alias("k")), weights, folder, k)
+    terms = gk.top_terms(clusters, weights, vocabulary.select("grp", "term"), k, TOP_N_TERMS)
+    themed = clusters.join(F.broadcast(terms), ["grp", "cluster"]).select(F.col("id").alias("review_id"), F.col("cluster").alias("cluster_id"), "cluster_top_terms")
+    scored = score_sentiment(reviews, lexicon).drop("clean_text").join(themed, "review_id")
+    return scored.select("review_id", "general_category", "sentiment", "sentiment_score", "cluster_id", "cluster_top_terms")
+
+
+def enrich_all_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Enrich the reviews of every general category, write the result table and read it back."""
+    folder = run_folder(spark, "all_results")
+    golden = c.golden(spark, data_dir).select("review_id", "general_category", "text")
+    # Stored first: otherwise the test for empty text moves below the join and cleans every text twice.
+    ensure_checkpoint_dir(spark)
+    clean = golden.checkpoint().select("review_id", "general_category", clean_text("text").alias("clean_text")).where("clean_text != ''")
+    clean.write.parquet(f"{folder}/clean")
+    results = enrich_groups(spark.read.parquet(f"{folder}/clean"), pt.stop_words(spark, data_dir), _lexicon(spark, data_dir), folder)
+    write_results(results, f"{folder}/results")
+    return spark.read.parquet(f"{folder}/results")
+
+
 def incremental_enrichment(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Add results for new reviews to those kept in ``folder``; by default a new folder is started."""
     clean, stop_words = pt.cleaned(spark, data_dir), pt.stop_words(spark, data_dir)
