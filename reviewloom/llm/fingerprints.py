@@ -17,7 +17,7 @@ from functools import cached_property
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewloom.llm.texts import word_hashes
@@ -71,16 +71,29 @@ class Sampler:
         return draws[self.slots, best], (name >> np.uint64(48)).astype(np.uint16)
 
 
-def fingerprint(text: Column, slots: int = SLOTS) -> Column:
-    """Fingerprints of whole texts; equal texts have equal ones, and null or wordless text an empty one."""
+def fingerprints(*texts: Column, slots: int = SLOTS) -> Column:
+    """Fingerprints of several whole texts of a row, as an array.
+
+    Equal texts have equal ones, and null or wordless text an empty one. A text that
+    stands in the row before as well is not sampled again.
+    """
 
-    @F.pandas_udf("string")
-    def signatures(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        sampler = Sampler(slots)
+    @F.pandas_udf("array<string>")
+    def signatures(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.Series]:
+        sampler, known = Sampler(slots), {}
         for batch in batches:
-            yield pd.Series([sampler.signature(t) for t in batch], dtype=object)
+            out = []
+            for row in zip(*batch) if isinstance(batch, tuple) else zip(batch):
+                known = {t: known[t] if t in known else sampler.signature(t) for t in row}
+                out.append([known[t] for t in row])
+            yield pd.Series(out, dtype=object)
 
-    return signatures(text)
+    return signatures(*texts)
+
+
+def fingerprint(text: Column, slots: int = SLOTS) -> Column:
+    """Fingerprint of a whole text."""
+    return fingerprints(text, slots=slots)[0]
 
 
 def likeness(a: Column, b: Column, slots: int = SLOTS) -> Column:
@@ -94,3 +107,28 @@ def likeness(a: Column, b: Column, slots: int = SLOTS) -> Column:
         lambda n, i: n + (F.substr(a, i * 4 + 1, F.lit(4)) == F.substr(b, i * 4 + 1, F.lit(4))).cast("int"),
     )
     return F.when(a == b, 1.0).when((a == "") | (b == ""), 0.0).otherwise(same / slots)
+
+
+def compare_versions(rows: DataFrame) -> DataFrame:
+    """Fingerprints of texts beside those of edited ones, and how like they are to these and to the next texts.
+
+    ``rows`` has (doc_id, text, edited, next_text); null text counts as empty, and ids may be null or repeat.
+    Ordered rows save work, as a text is often the next one of the row before.
+    """
+    text, edited, following = (F.coalesce(c, F.lit("")) for c in ("text", "edited", "next_text"))
+    made = rows.select(
+        "doc_id",
+        F.length(text).cast("long").alias("n_chars"),
+        F.sha2(edited, 256).alias("edited_sha256"),
+        fingerprints(text, edited, following).alias("f"),
+    )
+    own, other, after = (F.col("f")[i] for i in range(3))
+    return made.select(
+        "doc_id",
+        "n_chars",
+        "edited_sha256",
+        own.alias("fingerprint"),
+        other.alias("edited_fingerprint"),
+        likeness(own, other).alias("near_edited"),
+        likeness(own, after).alias("near_next"),
+    )
