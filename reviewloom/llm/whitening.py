@@ -18,6 +18,7 @@ from pyspark.mllib.linalg.distributed import BlockMatrix, IndexedRowMatrix
 from pyspark.mllib.util import MLUtils
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
 from reviewloom.llm.texts import EMBEDDINGS
 from reviewloom.session import ensure_checkpoint_dir
@@ -86,7 +87,7 @@ def whiten(vectors: DataFrame, k: int, id_col: str = "vec_id", vector_col: str =
     sums = [r[1] for r in rows.select(F.posexplode("vector").alias("at", "x")).groupBy("at").agg(F.sum("x")).orderBy("at").collect()]
     means = F.array(*[F.lit(s / n) for s in sums])
     centred = rows.select("index", array_to_vector(F.zip_with(F.col("vector").cast("array<double>"), means, lambda x, m: x - m)).alias("vector"))
-    blocks = IndexedRowMatrix(MLUtils.convertVectorColumnsFromML(centred, "vector"), n, length).toBlockMatrix(BLOCK, BLOCK)
+    blocks = IndexedRowMatrix(MLUtils.convertVectorColumnsFromML(centred, "vector"), n, length).toBlockMatrix(BLOCK, BLOCK).persist(StorageLevel.MEMORY_AND_DISK)
     matrix, explained = _whitening_matrix(_scatter(blocks, rows.rdd.getNumPartitions()), n, k)
     kept = matrix.shape[1]
     if not kept:
