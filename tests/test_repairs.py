@@ -60,6 +60,16 @@ def test_json_with_text_behind_it_is_invalid(spark):
     assert {r["t"]: r["p"] for r in rows} == cases
 
 
+def test_json_numbers_keep_their_spelling(spark):
+    cases = {
+        '{"p":1.50}': "1.50", '{"p": -0.0e+1 ,"q":[1,2]}': "-0.0e+1", '{"p":1234567890123456789012}': "1234567890123456789012",
+        '{"q":"a\\"1","p":2}': "2", '{"p":{"a":1.50,"b":["2.0",3]}}': '{"a":1.50,"b":["2.0",3]}', '{"12":1,"p":"x-1"}': "x-1",
+        '{"q":"' + "y" * 50_000 + '","p":7.10}': "7.10", '{"p":01}': None, '{"p":1.}': None, '{"p":-}': None, '{1:2,"p":3}': None, '{"p":1 2}': None, "5": None, "": None,
+    }
+    rows = spark.createDataFrame([(t,) for t in cases], "t string").select("t", json_field(F.col("t"), "p").alias("p")).collect()
+    assert {r["t"]: r["p"] for r in rows} == cases
+
+
 def test_approximate_words_are_within_a_hundredth(spark, sf001):
     exact = {r["word"]: r["n"] for r in text.top_words(spark, sf001).collect()}
     found = {r["word"]: r["approx_n"] for r in text.approx_top_words(spark, sf001).collect()}
