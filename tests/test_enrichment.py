@@ -130,3 +130,16 @@ def test_only_new_reviews_are_enriched(spark, lexicon, tmp_path):
     assert len(runs[0]) == 40 and runs[0]["r0"]["sentiment"] == "Negative" and runs[0]["r1"]["review_theme"] == "Shoes"
     assert runs[1] == runs[2] == {**runs[0], "new": runs[1]["new"]}
     assert runs[1]["new"]["run"] == 2 and runs[1]["new"]["review_theme"] == "Food" and runs[1]["new"]["sentiment"] == "Positive"
+
+
+def test_sentiment_of_phrases(spark):
+    """Valences worked out by hand from a lexicon made up for the test."""
+    lexicon = spark.createDataFrame([("good", 2.0, "word"), ("never", -0.74, "negator"), ("without", -0.74, "negator")], "token string, valence double, kind string")
+    sums = {
+        "good": 2.0, "never good": -1.48, "never so good": 2.5, "never this good": 2.5, "never been so good": 2.5, "without doubt good": 2.0, "without being good": -1.48,
+        "least good": -1.48, "at least good": 2.0, "very least good": 2.0, "the least good": -1.48, "kind of good": 1.707, "sort of good": 1.707, "one of good": 2.0, "so good": 2.0,
+    }
+    rows = score_sentiment(spark.createDataFrame([(t,) for t in sums], "clean_text string"), lexicon).collect()
+    for row in rows:
+        total = sums[row["clean_text"]]
+        assert row["sentiment_score"] == pytest.approx(total / (total**2 + 15) ** 0.5, abs=6e-5), row["clean_text"]
