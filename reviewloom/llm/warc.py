@@ -25,6 +25,7 @@ from reviewloom.sources.tables import read_table
 VERSION = re.compile(rb"WARC/1\.\d\r\n")
 GZIP = b"\x1f\x8b\x08"
 END = b"\r\n\r\n"
+PART_BYTES = 1 << 16
 RECORDS_PER_FILE = 5_000  # keeps files far below the size that one task can hold
 
 
@@ -41,7 +42,9 @@ def with_originals(pages: DataFrame, least_bytes: int = 1_000) -> DataFrame:
     # Stored first, so that Spark knows its size: if it is small, the payloads need no shuffle.
     stored = run_folder(pages.sparkSession, "originals")
     first.where("n > 1").select("digest", "original").write.parquet(stored)
-    joined = rows.withColumn("digest", digest).join(pages.sparkSession.read.parquet(stored), "digest", "left")
+    # Pages too small to have a digest get keys of their own, which match nothing and spread over all tasks.
+    key = F.coalesce(digest, F.concat(F.lit("small "), F.xxhash64("page_id", "url").cast("string")))
+    joined = rows.withColumn("digest", key).join(pages.sparkSession.read.parquet(stored), "digest", "left")
     return joined.select("page_id", "url", "payload", F.when(F.col("original") != F.col("page_id"), F.col("original")).alias("refers_to"))
 
 
@@ -153,36 +156,73 @@ def _plain(data: bytes) -> Iterator[Record | tuple[int, int, str]]:
         yield start, at, reason
 
 
+def _member(data: bytes, at: int) -> tuple[bytes, int, str | None]:
+    """What comes out of the compressed member at a place, where reading stopped, and what is wrong with it.
+
+    The file is fed in small parts, so that the work fits the member and not the rest of the file.
+    At an error the part is fed again byte by byte, which gives all that precedes the error.
+    """
+    view, member, out = memoryview(data), zlib.decompressobj(31), []
+    while not member.eof:
+        if at >= len(data):
+            return b"".join(out), at, "member is cut off"
+        part, before = view[at : at + PART_BYTES], member.copy()
+        try:
+            out.append(member.decompress(part))
+        except zlib.error:
+            try:
+                for at in range(at, at + len(part)):
+                    out.append(before.decompress(view[at : at + 1]))
+            except zlib.error:
+                pass
+            return b"".join(out), at, "damaged member"
+        at += len(part)
+    return b"".join(out), at - len(member.unused_data), None
+
+
+def _proven(record: Record) -> bool:
+    """Whether the record's own digest was compared with its payload."""
+    return record.fields.get("warc-type") != "revisit" and bool(_digest(record.fields.get("warc-payload-digest", "")))
+
+
 def salvage(data: bytes) -> Iterator[Record | tuple[int, int, str]]:
     """All valid records of a WARC file, plain or compressed by member, and the gaps between them.
 
     Places are bytes of the file as stored; records of a compressed member all
-    have the member's place.
+    have the member's place. A member that is cut off still gives its records
+    before the cut. One that fails its check gives those that their own digest
+    proves, as wrong bytes may come out before the error shows; each of the others
+    is reported as a gap. Then the search goes on for the next member.
     """
     if not data.startswith(GZIP) and (VERSION.search(data) or GZIP not in data):
         yield from _plain(data)
         return
-    at, lost = 0, None
+    at, lost, reason = 0, None, "damaged member"
     while at < len(data):
-        member = zlib.decompressobj(31)
-        try:
-            text = member.decompress(data[at:]) if data.startswith(GZIP, at) else b""
-        except zlib.error:
-            text = b""
-        if not member.eof:
-            lost = at if lost is None else lost
-            at = data.find(GZIP, at + 1)
-            at = len(data) if at < 0 else at
-            continue
-        if lost is not None:
-            yield lost, at, "damaged member"
+        text, end, wrong = _member(data, at) if data.startswith(GZIP, at) else (b"", at, "damaged member")
+        found = list(_plain(text)) if VERSION.match(text) or not wrong else []
+        if wrong and found and not isinstance(found[-1], Record):
+            found.pop()  # the record that the damage hit lies in the gap reported below
+        if lost is not None and (found or not wrong):
+            yield lost, at, reason
             lost = None
-        end = len(data) - len(member.unused_data)
-        for found in _plain(text):
-            yield Record(at, end, found.fields, found.block) if isinstance(found, Record) else (at, end, found[2])
-        at = end
+        for one in found:
+            if not isinstance(one, Record):
+                yield at, end, one[2]
+            elif wrong == "damaged member" and not _proven(one):
+                yield at, end, "record without proof in a damaged member"
+            else:
+                yield Record(at, end, one.fields, one.block)
+        if not wrong:
+            at = end
+            continue
+        if lost is None:
+            lost, reason = end if found else at, wrong
+        at = data.find(GZIP, at + 1)
+        at = len(data) if at < 0 else at
+        lost = min(lost, at)
     if lost is not None:
-        yield lost, at, "damaged member"
+        yield lost, at, reason
 
 
 SCHEMA = (
