@@ -6,12 +6,17 @@ whole file and no other, so a half-written upload never reaches staging.
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
+from datetime import datetime, timezone
+
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.storagelevel import StorageLevel
 
+from reviewloom.functions import strict_json as sj
 from reviewloom.functions.inbound import is_accepted_file
 from reviewloom.functions.text import has_text
 from reviewloom.operators import curate as cur
@@ -23,8 +28,23 @@ REVIEW_FIELDS = (
 )
 STAGING_SCHEMA = f"generation bigint, line_no bigint, file_name string, arrived_at timestamp, {REVIEW_FIELDS}"
 OUTCOME_SCHEMA = "generation bigint, file_name string, arrived_at timestamp, status string, rows_loaded bigint"
+BREACH_SCHEMA = "generation bigint, file_name string, line_no bigint, field string, problem string, found string"
 
 LOADED, FAILED, SKIPPED = "loaded", "failed", "skipped"
+NOT_JSON, WRONG_TYPE, UNKNOWN_NAME = "not_json", "wrong_type", "unknown_name"
+
+
+def _seconds(value) -> int:
+    if not re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}", sj.string(value)):
+        raise ValueError("not a date")
+    return int(datetime.fromisoformat(value).replace(tzinfo=timezone.utc).timestamp())
+
+
+# How each field of a review is read, in the order of REVIEW_FIELDS.
+FIELD_READERS = {
+    "review_id": sj.string, "user_id": sj.string, "business_id": sj.string, "stars": sj.number,
+    "useful": sj.whole, "funny": sj.whole, "cool": sj.whole, "text": sj.string, "date": _seconds,
+}
 
 
 def parsed_review(line: Column | str) -> Column:
@@ -36,63 +56,71 @@ def parsed_review(line: Column | str) -> Column:
     null silently, so lines are parsed in Python, a batch at a time.
     """
     schema = T.StructType.fromDDL("ok boolean, " + REVIEW_FIELDS.replace("date timestamp", "date bigint"))
-    columns = schema.fieldNames()
+
+    def review(line: str) -> list:
+        fields = sj.parse_object(line)
+        try:
+            if fields is None:
+                raise ValueError("not an object")
+            values = [fields.get(name) for name in FIELD_READERS]
+            return [True, *(None if v is None else read(v) for read, v in zip(FIELD_READERS.values(), values))]
+        except ValueError:
+            return [False] + [None] * len(FIELD_READERS)
 
     def parse(lines: pd.Series) -> pd.DataFrame:
-        import json
-        import math
-        import re
-        from datetime import datetime, timezone
-
-        def refuse(constant):
-            raise ValueError(constant)
-
-        def string(value):
-            if not isinstance(value, str):
-                raise ValueError("not a string")
-            value.encode("utf-8")
-            return value
-
-        def number(value):
-            if isinstance(value, bool) or not isinstance(value, (int, float)) or not math.isfinite(float(value)):
-                raise ValueError("not a number")
-            return float(value)
-
-        def whole(value):
-            if number(value) != int(value) or not -(2**63) <= int(value) < 2**63:
-                raise ValueError("not a whole number")
-            return int(value)
-
-        def seconds(value):
-            if not re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}", string(value)):
-                raise ValueError("not a date")
-            return int(datetime.fromisoformat(value).replace(tzinfo=timezone.utc).timestamp())
-
-        readers = [string, string, string, number, whole, whole, whole, string, seconds]
-
-        def review(line):
-            try:
-                fields = json.loads(line, parse_constant=refuse)
-                if not isinstance(fields, dict):
-                    raise ValueError("not an object")
-                values = [fields.get(name) for name in columns[1:]]
-                return [True, *(None if v is None else read(v) for read, v in zip(readers, values))]
-            except (ValueError, OverflowError, RecursionError):
-                return [False] + [None] * len(readers)
-
-        rows = pd.DataFrame([review(line) for line in lines], columns=columns, dtype=object)
+        rows = pd.DataFrame([review(line) for line in lines], columns=schema.fieldNames(), dtype=object)
         return rows.astype({"ok": "bool", "stars": "Float64", "useful": "Int64", "funny": "Int64", "cool": "Int64", "date": "Int64"})
 
     # Non-deterministic, so that the optimizer never parses a line once per field.
     return F.pandas_udf(parse, schema).asNondeterministic()(line)
 
 
-def upload_lines(uploads: DataFrame) -> DataFrame:
-    """Each line with text of the accepted uploads, parsed; ``line_no`` counts all lines of the file from 1."""
+def _accepted_lines(uploads: DataFrame) -> DataFrame:
+    """Each line with text of the accepted uploads; ``position`` counts all lines of the file from 0."""
     lines = uploads.where(is_accepted_file("file_name")).select(
         "generation", "file_name", "arrived_at", F.posexplode(F.split("content", "\n")).alias("position", "line")
     )
-    parsed = lines.where(has_text("line")).withColumn("review", parsed_review("line"))
+    return lines.where(has_text("line"))
+
+
+def _breaches(line: str) -> list[tuple[str, str, str | None]]:
+    """(field, problem, found) for everything in a line that breaks the review schema."""
+    fields = sj.parse_object(line)
+    if fields is None:
+        return [("", NOT_JSON, None)]
+    found = []
+    for name, value in fields.items():
+        if name not in FIELD_READERS:
+            found.append((sj.storable(name), UNKNOWN_NAME, sj.kind_of(value)))
+        elif value is not None:
+            try:
+                FIELD_READERS[name](value)
+            except ValueError:
+                found.append((name, WRONG_TYPE, sj.kind_of(value)))
+    return found
+
+
+def schema_breaches(uploads: DataFrame) -> DataFrame:
+    """Every breach of the review schema in accepted uploads, one row per line and field.
+
+    A line that is no strict JSON object has one row, with an empty ``field``. Otherwise there
+    is a row for each value of a wrong type and for each key that the schema lacks, with the
+    kind of its value in ``found``. A file loads exactly if it has ``unknown_name`` rows at most.
+    """
+
+    def check(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            keys = zip(batch["generation"], batch["file_name"], batch["line_no"], batch["line"])
+            rows = [(g, name, no, *breach) for g, name, no, line in keys for breach in _breaches(line)]
+            yield pd.DataFrame(rows, columns=[c.split()[0] for c in BREACH_SCHEMA.split(", ")])
+
+    line_no = (F.col("position") + 1).cast("bigint").alias("line_no")
+    return _accepted_lines(uploads).select("generation", "file_name", line_no, "line").mapInPandas(check, BREACH_SCHEMA)
+
+
+def upload_lines(uploads: DataFrame) -> DataFrame:
+    """Each line with text of the accepted uploads, parsed; ``line_no`` counts all lines of the file from 1."""
+    parsed = _accepted_lines(uploads).withColumn("review", parsed_review("line"))
     fields = [F.col(f"review.{name}") for name in T.StructType.fromDDL(REVIEW_FIELDS).fieldNames()[:-1]]
     return parsed.select(
         "generation", (F.col("position") + 1).cast("bigint").alias("line_no"), "file_name", "arrived_at",

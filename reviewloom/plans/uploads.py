@@ -1,4 +1,4 @@
-"""Jobs over uploads kept as raw text: streaming load and merge log."""
+"""Jobs over uploads kept as raw text: streaming load, merge log and schema report."""
 
 from __future__ import annotations
 
@@ -38,3 +38,8 @@ def upload_merge_log(spark: SparkSession, data_dir: str) -> DataFrame:
     _log_totals(outcomes)
     inserted = up.merge_uploads(spark.read.schema(up.STAGING_SCHEMA).parquet(f"{run}/staging"), f"{run}/curated")
     return outcomes.join(inserted, "generation", "left").withColumn("rows_inserted", F.coalesce("rows_inserted", F.lit(0)))
+
+
+def validate_upload_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What to mend in each uploaded review file: every breach of the review schema by line and field."""
+    return up.schema_breaches(tb.read_table(spark, data_dir, tb.RAW_UPLOADS))

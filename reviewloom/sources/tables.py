@@ -8,6 +8,7 @@ REVIEW_FEED = "review_feed"
 INBOUND_FILES = "inbound_files"
 RAW_UPLOADS = "raw_uploads"
 BUSINESS_LISTINGS = "business_listings"
+BUSINESS_UPDATES = "business_updates"
 CATEGORY_LABELS = "category_labels"
 THEME_RULES = "theme_rules"
 SENTIMENT_LEXICON = "sentiment_lexicon"
