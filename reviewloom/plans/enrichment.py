@@ -17,6 +17,7 @@ from reviewloom.operators import reports as rp
 from reviewloom.operators import terms as tm
 from reviewloom.operators.curate import path_exists
 from reviewloom.operators.sentiment import score_sentiment
+from reviewloom.operators.unhappy import score_unhappy
 from reviewloom.plans import common as c
 from reviewloom.plans import text as pt
 from reviewloom.plans.themes import add_themes
@@ -188,6 +189,14 @@ def enrich_all_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/results")
 
 
+def learn_unhappy_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chance that each review's author is unhappy, judged by its text, to find ratings that contradict it."""
+    ensure_checkpoint_dir(spark)
+    golden = c.golden(spark, data_dir).select("review_id", F.col("star_review").alias("stars"), "text").checkpoint()
+    clean = golden.select("review_id", "stars", clean_text("text").alias("clean_text")).where("clean_text != ''")
+    return score_unhappy(clean.checkpoint())
+
+
 def incremental_enrichment(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Add results for new reviews to those kept in ``folder``; by default a new folder is started."""
     clean, stop_words = pt.cleaned(spark, data_dir), pt.stop_words(spark, data_dir)
