@@ -16,7 +16,7 @@ from reviewloom.operators import grouped_kmeans as gk
 from reviewloom.operators import reports as rp
 from reviewloom.operators import terms as tm
 from reviewloom.operators.curate import path_exists
-from reviewloom.operators.sentiment import score_sentiment
+from reviewloom.operators.sentiment import explain_sentiment, score_sentiment
 from reviewloom.operators.unhappy import score_unhappy
 from reviewloom.plans import common as c
 from reviewloom.plans import text as pt
@@ -91,6 +91,13 @@ def score_review_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def explain_review_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words and rules behind each review's sentiment score."""
+    ensure_checkpoint_dir(spark)
+    explained = explain_sentiment(pt.cleaned(spark, data_dir).checkpoint(), _lexicon(spark, data_dir))
+    return explained.select("review_id", "sentiment_score", "emphasis", "parts")
+
+
 def sentiment_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = score_sentiment(pt.cleaned(spark, data_dir), _lexicon(spark, data_dir))
     return scored.groupBy("sentiment").agg(F.count(F.lit(1)).alias("n_reviews"))
