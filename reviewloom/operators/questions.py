@@ -10,10 +10,13 @@ from reviewloom.functions.dates import utc_date, utc_year
 CATEGORY = "general_category"
 
 
-def businesses_per_category(golden: DataFrame) -> DataFrame:
-    """Distinct businesses reviewed per category (null is a group), largest first."""
+def businesses_per_category(reviewed: DataFrame) -> DataFrame:
+    """Distinct businesses reviewed per category (null is a group), largest first.
+
+    ``reviewed``: the golden table or, with far fewer rows, :func:`business_totals`.
+    """
     return (
-        golden.groupBy(CATEGORY)
+        reviewed.groupBy(CATEGORY)
         .agg(F.count_distinct("business_id").alias("num_businesses"))
         .select("num_businesses", CATEGORY)
         .orderBy(F.desc("num_businesses"), F.asc_nulls_last(CATEGORY))
@@ -52,13 +55,29 @@ def category_rating(golden: DataFrame, min_reviews: int = 100) -> DataFrame:
     )
 
 
-def top_businesses_by_state(golden: DataFrame, n: int = 3) -> DataFrame:
+def business_totals(reviews: DataFrame, businesses: DataFrame) -> DataFrame:
+    """Review count, five-star count and sum of stars per reviewed business, with its listing facts.
+
+    Reviews are added up before they meet the listings, partly on each partition, so the busiest
+    business costs the shuffle one row per partition. A business listed twice has two rows, as it
+    has each review twice in the golden table.
+    """
+    totals = reviews.groupBy("business_id").agg(
+        F.count(F.lit(1)).alias("num_reviews"),
+        F.count_if(F.col("stars") == 5.0).alias("num_5_star"),
+        F.sum("stars").alias("sum_stars"),
+    )
+    facts = businesses.select("business_id", F.col("stars").alias("star_business"), "state", CATEGORY)
+    return totals.join(facts, "business_id")
+
+
+def leading_businesses(totals: DataFrame, n: int = 3) -> DataFrame:
     """The ``n`` most-reviewed businesses per state, ties to the smaller business id.
 
     The rank filter becomes a window group limit that trims each state to
     ``n`` rows on both sides of the shuffle.
     """
-    counts = golden.groupBy("state", "business_id", CATEGORY).agg(F.count("review_id").alias("num_reviews"))
+    counts = totals.groupBy("state", "business_id", CATEGORY).agg(F.sum("num_reviews").alias("num_reviews"))
     w = Window.partitionBy("state").orderBy(F.desc("num_reviews"), F.asc("business_id"))
     return (
         counts.withColumn("rank_num", F.row_number().over(w))
@@ -68,29 +87,35 @@ def top_businesses_by_state(golden: DataFrame, n: int = 3) -> DataFrame:
     )
 
 
-def per_business(golden: DataFrame) -> DataFrame:
+def top_businesses_by_state(golden: DataFrame, n: int = 3) -> DataFrame:
+    """:func:`leading_businesses` of a golden table that is already at hand."""
+    return leading_businesses(golden.withColumn("num_reviews", F.lit(1)), n)
+
+
+def per_business(totals: DataFrame) -> DataFrame:
     """Review rows, five-star share, mean review rating and listing facts per business."""
-    return golden.groupBy("business_id").agg(
-        F.count(F.lit(1)).alias("num_reviews"),
-        (F.count_if(F.col("star_review") == 5.0) / F.count(F.lit(1))).alias("share_5_star"),
-        F.avg("star_review").alias("avg_star_review"),
+    n = F.sum("num_reviews")
+    return totals.groupBy("business_id").agg(
+        n.alias("num_reviews"),
+        (F.sum("num_5_star") / n).alias("share_5_star"),
+        (F.sum("sum_stars") / n).alias("avg_star_review"),
         F.first("star_business").alias("star_business"),
         F.first("state").alias("state"),
         F.first(CATEGORY).alias(CATEGORY),
     )
 
 
-def five_star_share_per_business(golden: DataFrame, min_reviews: int = 100) -> DataFrame:
+def five_star_share_per_business(totals: DataFrame, min_reviews: int = 100) -> DataFrame:
     return (
-        per_business(golden)
+        per_business(totals)
         .filter(F.col("num_reviews") >= min_reviews)
         .select("business_id", CATEGORY, "num_reviews", "share_5_star")
     )
 
 
-def high_volume_business_rating(golden: DataFrame, min_reviews: int = 100) -> DataFrame:
+def high_volume_business_rating(totals: DataFrame, min_reviews: int = 100) -> DataFrame:
     return (
-        per_business(golden)
+        per_business(totals)
         .filter(F.col("num_reviews") >= min_reviews)
         .select("business_id", "state", CATEGORY, "num_reviews", "avg_star_review", "star_business")
     )
@@ -114,9 +139,8 @@ def business_categories_by_state(businesses: DataFrame) -> DataFrame:
     return businesses.groupBy("state", CATEGORY).agg(F.count(F.lit(1)).alias("n_businesses"))
 
 
-def yearly_category_reviews(golden: DataFrame, reviews: DataFrame) -> DataFrame:
-    """Review volume and mean rating per category and UTC year of the review date."""
-    dated = golden.join(reviews.select("review_id", "date"), "review_id")
+def yearly_category_reviews(dated: DataFrame) -> DataFrame:
+    """Review volume and mean rating per category and UTC year of the review date, which ``dated`` has beside the golden columns."""
     return dated.groupBy(CATEGORY, utc_year("date").alias("review_year")).agg(
         F.count(F.lit(1)).alias("num_reviews"), F.avg("star_review").alias("avg_star_review")
     )

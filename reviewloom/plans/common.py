@@ -68,8 +68,8 @@ def standardized(spark: SparkSession, data_dir: str) -> DataFrame:
     return mat.standardize(listings(spark, data_dir), category_mapping(spark, data_dir))
 
 
-def golden(spark: SparkSession, data_dir: str, with_text: bool = True) -> DataFrame:
-    return gold.build_golden(curated(spark, data_dir, with_text), standardized(spark, data_dir))
+def golden(spark: SparkSession, data_dir: str, with_text: bool = True, also: tuple[str, ...] = ()) -> DataFrame:
+    return gold.build_golden(curated(spark, data_dir, with_text), standardized(spark, data_dir), also=also)
 
 
 # Expected-result SQL (DuckDB dialect) for what the jobs compute, over the tables

@@ -24,8 +24,12 @@ def orphan_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return gold.orphan_reviews(c.curated(spark, data_dir, with_text=False), c.listings(spark, data_dir))
 
 
+def _business_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return q.business_totals(c.curated(spark, data_dir, with_text=False), c.standardized(spark, data_dir))
+
+
 def businesses_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    return q.businesses_per_category(c.golden(spark, data_dir, with_text=False))
+    return q.businesses_per_category(_business_totals(spark, data_dir))
 
 
 def reviews_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,15 +45,15 @@ def category_rating(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_businesses_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    return q.top_businesses_by_state(c.golden(spark, data_dir, with_text=False))
+    return q.leading_businesses(_business_totals(spark, data_dir))
 
 
 def five_star_share_per_business(spark: SparkSession, data_dir: str) -> DataFrame:
-    return q.five_star_share_per_business(c.golden(spark, data_dir, with_text=False))
+    return q.five_star_share_per_business(_business_totals(spark, data_dir))
 
 
 def high_volume_business_rating(spark: SparkSession, data_dir: str) -> DataFrame:
-    return q.high_volume_business_rating(c.golden(spark, data_dir, with_text=False))
+    return q.high_volume_business_rating(_business_totals(spark, data_dir))
 
 
 def category_star_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +65,7 @@ def state_category_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def yearly_category_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    return q.yearly_category_reviews(c.golden(spark, data_dir, with_text=False), c.curated(spark, data_dir, with_text=False))
+    return q.yearly_category_reviews(c.golden(spark, data_dir, with_text=False, also=("date",)))
 
 
 def business_categories_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,13 +96,8 @@ def approx_reviewers_per_category(spark: SparkSession, data_dir: str) -> DataFra
     A relative standard error of 0.5% keeps every category's estimate inside a
     5% bound; a sketch is still only 64 KB to merge across partitions.
     """
-    golden = c.golden(spark, data_dir, with_text=False).select("review_id", "general_category")
-    users = c.curated(spark, data_dir, with_text=False).select("review_id", "user_id")
-    return (
-        golden.join(users, "review_id")
-        .groupBy("general_category")
-        .agg(F.approx_count_distinct("user_id", 0.005).alias("approx_reviewers"))
-    )
+    golden = c.golden(spark, data_dir, with_text=False, also=("user_id",))
+    return golden.groupBy("general_category").agg(F.approx_count_distinct("user_id", 0.005).alias("approx_reviewers"))
 
 
 def approx_text_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -54,7 +54,7 @@ def approx_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def slice_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headline figures of the cleaned slice: reviews, mean review rating, mean business rating."""
-    golden = c.golden(spark, data_dir).select("review_id", "star_review", "star_business")
+    golden = c.golden(spark, data_dir, with_text=False).select("review_id", "star_review", "star_business")
     rows = cleaned(spark, data_dir).select("review_id").join(golden, "review_id")
     return rows.agg(
         F.count(F.lit(1)).alias("n_reviews"),

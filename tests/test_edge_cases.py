@@ -59,3 +59,14 @@ def test_tags_keep_empty_pieces_and_null_becomes_nan(spark):
         (["nan"], "['nan']"),
         (["Men's Wear", "Books", "Mags"], "[\"Men's Wear\", 'Books', 'Mags']"),
     ]
+
+
+def test_reviews_are_added_up_before_they_meet_businesses(spark):
+    reviews = [(f"r{i}", "busy", 5.0 if i % 4 else 1.0) for i in range(200)] + [("x", "twice", 4.0), ("y", "unlisted", 4.0), ("z", None, 4.0)]
+    listed = [("busy", 4.5, "PA", "A"), ("twice", 3.0, "PA", "B"), ("twice", 3.0, "PA", "B"), ("unseen", 3.0, "PA", "C")]
+    businesses = spark.createDataFrame(listed, "business_id string, stars double, state string, general_category string")
+    totals = q.business_totals(spark.createDataFrame(reviews, "review_id string, business_id string, stars double"), businesses)
+    assert [(r["business_id"], r["num_reviews"]) for r in q.leading_businesses(totals).collect()] == [("busy", 200), ("twice", 2)]
+    assert [tuple(r) for r in q.five_star_share_per_business(totals).collect()] == [("busy", "A", 200, 0.75)]
+    assert [r["avg_star_review"] for r in q.high_volume_business_rating(totals).collect()] == [4.0]
+    assert {r["general_category"]: r["num_businesses"] for r in q.businesses_per_category(totals).collect()} == {"A": 1, "B": 1}
