@@ -14,6 +14,7 @@ from reviewloom.functions.text import clean_text
 from reviewloom.operators import clustering as cl
 from reviewloom.operators import grouped_kmeans as gk
 from reviewloom.operators import reports as rp
+from reviewloom.operators.silhouettes import silhouette
 from reviewloom.operators import terms as tm
 from reviewloom.operators.curate import path_exists
 from reviewloom.operators.sentiment import explain_sentiment, score_sentiment
@@ -211,9 +212,9 @@ def incremental_enrichment(spark: SparkSession, data_dir: str, folder: str | Non
 
 
 def silhouette_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    tmodel = themes_of(spark, data_dir)
-    score = cl.silhouette(tmodel.assigned)
-    return spark.createDataFrame([(N_CLUSTERS, score)], "k int, silhouette double")
+    """Mean Euclidean silhouette of the themes, its standard error, and how many reviews were compared with all."""
+    score = silhouette(themes_of(spark, data_dir).assigned)
+    return spark.createDataFrame([(N_CLUSTERS, *score)], "k int, silhouette double, standard_error double, n_compared long")
 
 
 def choose_cluster_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -225,13 +226,14 @@ def choose_cluster_count(spark: SparkSession, data_dir: str) -> DataFrame:
     vocab = cl.Vocabulary.from_table(tm.vocabulary(tm.term_counts(clean, stops), n), n)
     vectors = cl.review_vectors(clean, stops, vocab).checkpoint()
     scores = cl.choose_k(vectors)
-    best = max(scores, key=lambda ks: (ks[1], -ks[0]))[0]
-    return spark.createDataFrame([(k, s, k == best) for k, s in scores], "k int, silhouette double, chosen boolean")
+    found = [(k, s.mean) for k, s in scores if s.mean is not None]
+    best = max(found, key=lambda ks: (ks[1], -ks[0]))[0] if found else None
+    return spark.createDataFrame([(k, s.mean, k == best) for k, s in scores], "k int, silhouette double, chosen boolean")
 
 
 def _report(spark: SparkSession, data_dir: str, sentiments: list[str] | None = None) -> DataFrame:
     results = enrich(spark, data_dir)
-    return rp.build_report(results, c.golden(spark, data_dir), sentiments)
+    return rp.build_report(results, c.golden(spark, data_dir, with_text=False), sentiments)
 
 
 def theme_report(spark: SparkSession, data_dir: str, sentiments: list[str] | None = None) -> DataFrame:
