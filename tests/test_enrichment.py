@@ -47,6 +47,16 @@ def test_sentiment_rules(spark, lexicon):
     assert _score(spark, lexicon, "") == 0.0
 
 
+def test_idioms_count_as_one_word(spark, lexicon):
+    assert _score(spark, lexicon, "yeah right") == _compound(-2.0)
+    assert _score(spark, lexicon, "the pie is to die for, really") == _compound(3.0)
+    assert _score(spark, lexicon, "not to die for") == _compound(3.0 * -0.74)
+    assert _score(spark, lexicon, "very bad ass") == _compound(1.5 + 0.293)  # not the -2.5 of "bad"
+    assert _score(spark, lexicon, "good at the bus stop") == _compound(1.9)
+    assert _score(spark, lexicon, "a kiss of death but good") == _compound(-1.5 * 0.5 + 1.9 * 1.5)
+    assert _score(spark, lexicon, "bathe bombs, yeah rightly so, bad assets") == _compound(-2.5)
+
+
 def test_sentiment_label_thresholds(spark):
     df = spark.createDataFrame([(0.05,), (0.0499,), (-0.0499,), (-0.05,)], "s double")
     assert [r[0] for r in df.select(sentiment_label("s")).collect()] == ["Positive", "Neutral", "Neutral", "Negative"]
