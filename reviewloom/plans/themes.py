@@ -135,12 +135,14 @@ def dissatisfaction_terms(spark: SparkSession, data_dir: str, n: int = 20) -> Da
     ensure_checkpoint_dir(spark)
     stars = F.col("star_review")
     rated = c.golden(spark, data_dir).where((stars <= 2) | (stars >= 4)).select("general_category", (stars <= 2).alias("low"), "text")
-    # Stored first: otherwise the test for empty text moves below the join and cleans every text twice.
-    clean = rated.checkpoint().select("general_category", "low", clean_text("text").alias("clean_text")).where("clean_text != ''")
+    # Stored before the test for empty text, which would otherwise clean every text again.
+    clean = rated.select("general_category", "low", clean_text("text").alias("clean_text")).checkpoint().where("clean_text != ''")
     counts = [F.count_if("low").alias("n_low"), F.count_if(~F.col("low")).alias("n_high")]
     totals = clean.groupBy(F.col("general_category").alias("category")).agg(counts[0].alias("all_low"), counts[1].alias("all_high"))
-    terms = F.array_distinct(with_bigrams(drop_words(term_tokens("clean_text"), pt.stop_words(spark, data_dir))))
-    per_term = clean.select("general_category", "low", F.explode(terms).alias("term")).groupBy("general_category", "term").agg(*counts)
+    # A column of its own, as pairs of words refer to the tokens several times.
+    tokens = clean.select("general_category", "low", drop_words(term_tokens("clean_text"), pt.stop_words(spark, data_dir)).alias("tokens"))
+    terms = F.explode(F.array_distinct(with_bigrams(F.col("tokens")))).alias("term")
+    per_term = tokens.select("general_category", "low", terms).groupBy("general_category", "term").agg(*counts)
     both = totals.where("all_low > 0 and all_high > 0")
     gap = F.round(F.col("n_low") / F.col("all_low") - F.col("n_high") / F.col("all_high"), 12)
     compared = per_term.join(both, F.col("general_category").eqNullSafe(F.col("category"))).withColumn("gap", gap)

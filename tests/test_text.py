@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from reviewloom.functions.text import clean_text, has_text
+from reviewloom.operators import terms as tm
 from reviewloom.plans import text as pt
 from tests.conftest import assert_matches_sql
 
@@ -66,3 +67,11 @@ def test_threshold_top_words_equal_full_counts(spark, sf001, local_top):
     want = sorted(tuple(r) for r in tm.top_words(clean, stops).collect())
     got = sorted(tuple(r) for r in tm.threshold_top_words(clean, stops, local_top=local_top).collect())
     assert got == want
+
+
+def test_terms_are_found_once_per_review(spark):
+    clean = spark.createDataFrame([(1, "good food good food"), (2, "a the"), (3, "")], "review_id long, clean_text string")
+    found = tm.term_counts(clean, ["the"])
+    assert {tuple(r) for r in found.collect()} == {(1, "good", 2), (1, "food", 2), (1, "good food", 2), (1, "food good", 1)}
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_extract_all") == 1 and "array_contains" not in plan
