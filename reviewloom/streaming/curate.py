@@ -1,11 +1,15 @@
 """Stream uploaded review files into staging and merge each upload into curated reviews.
 
-One checkpointed file stream watches the inbound folder. Every micro-batch
-holds one upload (``maxFilesPerTrigger=1``, oldest first), so each merge sees
-exactly the uploads before it. ``foreachBatch`` overwrites one staging folder
-per batch id and runs the insert-only merge; a batch replayed after a crash
-rewrites the same staging folder and the merge inserts nothing twice. There
-is no watermark: old reviews are kept however late they arrive.
+One checkpointed file stream watches the inbound folder. A micro-batch takes
+the uploads that wait, oldest first. One merge inserts what merging them one
+after another would: an id keeps the row of the first upload that holds it.
+So an upload that comes alone is merged at once, and a backlog of small
+uploads does not cost several Spark jobs for each.
+
+``foreachBatch`` overwrites one staging folder per batch id and runs the
+insert-only merge; a batch replayed after a crash rewrites the same staging
+folder and the merge inserts nothing twice. There is no watermark: old
+reviews are kept however late they arrive.
 """
 
 from __future__ import annotations
@@ -25,6 +29,9 @@ log = logging.getLogger(__name__)
 CORRUPT = "_corrupt_record"
 # Files are new however old they are beside the newest one; by default a stream drops those over a week older.
 MAX_FILE_AGE = "36500d"
+# Uploads of one micro-batch at most; more that wait go to the next.
+UPLOADS_PER_BATCH = 1000
+UPLOAD_ORDER = ("uploaded_at", "file_name")
 
 
 def upload_schema(spark: SparkSession, sample_path: str) -> T.StructType:
@@ -33,9 +40,10 @@ def upload_schema(spark: SparkSession, sample_path: str) -> T.StructType:
 
 
 def inbound_stream(spark: SparkSession, bucket_root: str, schema: T.StructType, prefix: str = INBOUND_PREFIX, suffix: str = INBOUND_SUFFIX) -> DataFrame:
-    """New files under ``bucket_root/prefix`` whose names end with ``suffix`` (case-sensitive), one per batch.
+    """New files under ``bucket_root/prefix`` whose names end with ``suffix`` (case-sensitive), oldest first.
 
-    Each row carries ``file_name``: its object path relative to the bucket root.
+    Each row carries ``file_name``, its object path relative to the bucket root, and ``uploaded_at``,
+    the time at which the file was last written.
     """
     with_corrupt = T.StructType([*schema.fields, T.StructField(CORRUPT, T.StringType())])
     root = bucket_root.rstrip("/")
@@ -45,18 +53,18 @@ def inbound_stream(spark: SparkSession, bucket_root: str, schema: T.StructType,
         .option("columnNameOfCorruptRecord", CORRUPT)
         .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", f"*{suffix}")
-        .option("maxFilesPerTrigger", 1)
+        .option("maxFilesPerTrigger", UPLOADS_PER_BATCH)
         .option("latestFirst", "false")
         .option("maxFileAge", MAX_FILE_AGE)
         .json(f"{root}/{prefix.rstrip('/')}")
     )
     path = F.col("_metadata.file_path")
     relative = F.substring(path, F.instr(path, F.lit("/" + prefix)) + 1, 1 << 30)
-    return stream.withColumn("file_name", relative)
+    return stream.withColumns({"file_name": relative, "uploaded_at": F.col("_metadata.file_modification_time")})
 
 
 class CurationBatch:
-    """The per-batch work: stage the upload, isolate a malformed file, merge insert-only."""
+    """The per-batch work: stage the uploads, isolate malformed files, merge insert-only."""
 
     def __init__(self, staging_path: str, target_path: str):
         self.staging_path = staging_path.rstrip("/")
@@ -71,7 +79,7 @@ class CurationBatch:
         staged_path = f"{self.staging_path}/batch_id={batch_id}"
         good.drop(CORRUPT).write.mode("overwrite").parquet(staged_path)
         staged = spark.read.parquet(staged_path)
-        counts = cur.merge_into(spark, staged, self.target_path)
+        counts = cur.merge_into(spark, staged, self.target_path, upload_order=UPLOAD_ORDER)
         log.info("batch %s: %s", batch_id, counts)
 
 

@@ -45,3 +45,15 @@ def test_stream_merges_each_upload_once_and_survives_restart(spark):
 
     start_curation(spark, bucket, SCHEMA, staging, target, ckpt).awaitTermination()
     assert cur.read_curated(spark, target).count() == 3
+
+
+def test_waiting_uploads_are_merged_together_in_order_of_arrival(spark):
+    # Made-up uploads: each repeats an id with an earlier date than the upload before it.
+    bucket, root = tempfile.mkdtemp(prefix="bucket-"), tempfile.mkdtemp(prefix="stream-")
+    for n in range(4):
+        rows = [_line("same", f"upload {n}", f"202{4 - n}-01-01T00:00:00Z"), _line(f"r{n}", "ok", "2021-01-01T00:00:00Z"), _line("late", " " if n < 2 else f"upload {n}", "2021-01-01T00:00:00Z")]
+        _upload(bucket, f"elt-inbound/{9 - n}.json", rows, 1_700_000_000 + n)
+    start_curation(spark, bucket, SCHEMA, f"{root}/staging", f"{root}/curated", f"{root}/ckpt").awaitTermination()
+    found = {r["review_id"]: r["text"] for r in cur.read_curated(spark, f"{root}/curated").collect()}
+    assert found == {"same": "upload 0", "late": "upload 2", "r0": "ok", "r1": "ok", "r2": "ok", "r3": "ok"}
+    assert os.listdir(f"{root}/staging") == ["batch_id=0"]
