@@ -7,7 +7,7 @@ import os
 import tempfile
 
 from reviewloom.operators import curate as cur
-from reviewloom.streaming.curate import start_curation
+from reviewloom.streaming.curate import category_counts_stream, start_curation
 
 SCHEMA = cur.REVIEW_SCHEMA
 
@@ -57,3 +57,16 @@ def test_waiting_uploads_are_merged_together_in_order_of_arrival(spark):
     found = {r["review_id"]: r["text"] for r in cur.read_curated(spark, f"{root}/curated").collect()}
     assert found == {"same": "upload 0", "late": "upload 2", "r0": "ok", "r1": "ok", "r2": "ok", "r3": "ok"}
     assert os.listdir(f"{root}/staging") == ["batch_id=0"]
+
+
+def test_counts_follow_a_backlog_without_a_merge_for_each_upload(spark):
+    # Made-up uploads: three wait at first, two more come after a restart; each repeats one id.
+    bucket, root = tempfile.mkdtemp(prefix="bucket-"), tempfile.mkdtemp(prefix="stream-")
+    businesses = spark.createDataFrame([("b", "Food")], "business_id string, general_category string")
+    for waiting, expected in ((range(3), 4), (range(3, 5), 6)):
+        for n in waiting:
+            _upload(bucket, f"elt-inbound/{n}.json", [_line(i, "ok", "2021-01-01T00:00:00Z") for i in ("same", f"r{n}")], 1_700_000_000 + n)
+        start_curation(spark, bucket, SCHEMA, f"{root}/staging", f"{root}/curated", f"{root}/ckpt").awaitTermination()
+        category_counts_stream(spark, f"{root}/curated", businesses, f"{root}/counts_ckpt", f"{root}/counts").awaitTermination()
+        assert [tuple(r) for r in spark.read.parquet(f"{root}/counts").collect()] == [("Food", expected)]
+    assert sorted(os.listdir(f"{root}/staging")) == ["batch_id=0", "batch_id=1"]
