@@ -75,3 +75,10 @@ def test_terms_are_found_once_per_review(spark):
     assert {tuple(r) for r in found.collect()} == {(1, "good", 2), (1, "food", 2), (1, "good food", 2), (1, "food good", 1)}
     plan = found._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("regexp_extract_all") == 1 and "array_contains" not in plan
+
+
+def test_reviews_are_cleaned_once(spark):
+    reviews = spark.createDataFrame([(1, "Good_food  here"), (2, "@nobody")], "review_id long, text string")
+    cleaned = tm.clean_reviews(reviews)
+    assert [tuple(r) for r in cleaned.collect()] == [(1, "good food here")]
+    assert cleaned._jdf.queryExecution().optimizedPlan().toString().count("https?") == 1
