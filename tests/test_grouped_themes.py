@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from reviewloom.operators import grouped_kmeans as gk
+from reviewloom.operators.curate import path_exists
 from reviewloom.plans import common as c
 from reviewloom.plans import enrichment as pe
 from reviewloom.session import run_folder
@@ -67,3 +68,19 @@ def test_all_reviews_are_enriched_within_their_category(spark, folder, request):
     for r in rows:
         sizes[r["general_category"]] += 1
     assert all(len([k for k in clusters if k[0] == category]) == 6 for category, n in sizes.items() if n > 200)
+
+
+def test_vocabularies_too_wide_for_a_task_give_the_same_clusters(spark, monkeypatch):
+    rng = np.random.default_rng(3)
+    vectors = [((f"g{i % 2}", f"{i:03}", 3), {"abcdef"[j]: rng.random() for j in {i % 3, 3 + i % 2}}) for i in range(120)]
+    points, weights = points_and_weights(spark, vectors)
+    packed = {tuple(r) for r in gk.fit_groups(points, weights, run_folder(spark, "test-groups"), 3).collect()}
+    monkeypatch.setattr(gk.pk, "MAX_NUMBERS", 1)
+    assert packed == {tuple(r) for r in gk.fit_groups(points, weights, run_folder(spark, "test-groups"), 3).collect()}
+
+
+def test_a_step_reads_packed_reviews_and_stores_none(spark):
+    points, weights = points_and_weights(spark, [(("g", f"{i}", 2), {"ab"[i % 2]: 1.0}) for i in range(20)])
+    folder = run_folder(spark, "test-groups")
+    gk.fit_groups(points, weights, folder, 2)
+    assert path_exists(spark, f"{folder}/packed") and not path_exists(spark, f"{folder}/moved-0")
