@@ -1,17 +1,19 @@
 """K-means themes that start from given term lists, so that they keep their names between runs.
 
-Weights and centroids stay tables of terms. Each step joins them on the term, and Spark broadcasts
-the centroids while they are small, so the vocabulary may grow without limit. Only one number per
-theme reaches the driver.
+While the centroids fit into a task, each step reads the packed reviews once and moves none of them.
+Beyond that, weights and centroids are tables that each step joins on the term, so the vocabulary
+may grow without limit.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reviewloom.operators import packed_kmeans as pk
 from reviewloom.sources.tables import bounded_rows
 
 MAX_THEMES = 1_000
@@ -88,16 +90,35 @@ def _means(assigned: DataFrame, weights: DataFrame, themes: list[str], before: C
     return Centroids(themes, table, [squares[i] if i in sizes or i in kept else None for i in numbers])
 
 
+def _packed_themes(reviews: pk.Packed, themes: list[str], folder: str) -> tuple[DataFrame, Centroids]:
+    """``seeded_themes`` of packed reviews with the number of the theme they start in."""
+    spark, before = reviews.rows.sparkSession, None
+    totals = pk.totals(reviews, None, None)
+    while True:
+        after = pk.means(reviews, totals, before)
+        totals, before = pk.totals(reviews, before, after), after
+        if not totals.moves.any():
+            break
+    pk.assigned(reviews, after, "start").select(F.col("id").alias("review_id"), "start", F.col("cluster").alias("theme")).write.parquet(f"{folder}/themes")
+    pk.center_table(reviews, after).select("term", "center").write.parquet(f"{folder}/centroids")
+    squares = [float(s) if np.isfinite(s) else None for s in after.squares[0]] if reviews.groups else [None] * len(themes)
+    return spark.read.parquet(f"{folder}/themes"), Centroids(themes, spark.read.parquet(f"{folder}/centroids"), squares)
+
+
 def seeded_themes(reviews: DataFrame, weights: DataFrame, rules: DataFrame, folder: str) -> tuple[DataFrame, Centroids]:
     """K-means from the themes of ``rules``, repeated until no review moves.
 
-    Returns (review_id, start, theme), themes by number, and the final centroids. Every step is written
-    below ``folder``, so a lost executor costs one step and plans stay short.
+    Returns (review_id, start, theme), themes by number, and the final centroids. Packed reviews, or else every
+    step, are written below ``folder``, so a lost executor costs one step and plans stay short.
     """
     spark = reviews.sparkSession
     themes, terms, fallback = theme_terms(rules)
     start = start_themes(reviews, weights, terms, len(themes), fallback)
     start.withColumn("start", F.col("theme")).write.parquet(f"{folder}/themes-0")
+    group, started = F.lit("").alias("grp"), spark.read.parquet(f"{folder}/themes-0")
+    packed = pk.pack(started.select(group, F.col("review_id").alias("id"), "start"), weights.select(group, F.col("review_id").alias("id"), "term", "weight"), len(themes), folder)
+    if packed:
+        return _packed_themes(packed, themes, folder)
     step, centroids, moved = 0, None, True
     while moved:
         assigned = spark.read.parquet(f"{folder}/themes-{step}")
