@@ -83,3 +83,16 @@ def test_stability_counts_every_review(spark, sf001):
 def test_dissatisfaction_terms(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     assert_matches_sql(pth.dissatisfaction_terms(spark, data_dir), pth.DISSATISFACTION_TERMS_SQL, data_dir)
+
+
+def test_packed_reviews_get_the_themes_of_tables(spark, tmp_path, monkeypatch):
+    weights = [(f"r{i}", t, 0.6 if t in "ab" else 0.8) for i in range(12) for t in ("ab"[i % 2], "cd"[i % 3 == 0])]
+    weights = spark.createDataFrame(weights, "review_id string, term string, weight double")
+    rules = spark.createDataFrame([("a", "A"), ("d", "D"), (None, "Other")], "cluster_top_terms string, review_theme string")
+    found, model = th.seeded_themes(weights.select("review_id").distinct(), weights, rules, str(tmp_path / "packed"))
+    assert not (tmp_path / "packed" / "themes-1").exists()
+    monkeypatch.setattr(th.pk, "MAX_NUMBERS", 1)
+    same, tables = th.seeded_themes(weights.select("review_id").distinct(), weights, rules, str(tmp_path / "tables"))
+    columns = ["review_id", "start", "theme"]
+    assert {tuple(r) for r in found.select(columns).collect()} == {tuple(r) for r in same.select(columns).collect()}
+    assert model.squares == pytest.approx(tables.squares)
